@@ -237,3 +237,73 @@ def covered_text(text: Column | str, begin: Column | str, end: Column | str) ->
     b = F.col(begin) if isinstance(begin, str) else begin
     e = F.col(end) if isinstance(end, str) else end
     return F.substring(col, b, e - b)
+
+
+ENTITY_STRUCT_TYPE = T.StructType(
+    [T.StructField("location", SPAN_TYPE), T.StructField("category", T.StringType())]
+)
+ENTITY_STRUCT_ARRAY_TYPE = T.ArrayType(ENTITY_STRUCT_TYPE)
+
+
+def entity_struct_function(rules: Sequence[tuple[int, str, str]]):
+    """Arrow column function: a text's distinct (location, category) matches of all rules.
+
+    Ordered by begin, end and category; this is the form registered for SQL,
+    where the result can be exploded directly.
+    """
+    rules = tuple((int(r), c, check_pattern(p)) for r, c, p in rules)
+
+    @F.arrow_udf(ENTITY_STRUCT_ARRAY_TYPE)
+    def entities_of(col: pa.Array) -> pa.Array:
+        cats: list[str] = []
+        begins: list[int] = []
+        ends: list[int] = []
+        offsets = [0]
+        nulls = []
+        for text in col.to_pylist():
+            if text is None:
+                nulls.append(True)
+                offsets.append(len(cats))
+                continue
+            nulls.append(False)
+            found = set()
+            for _, category, pattern in rules:
+                for b, e in find_spans(text, pattern):
+                    found.add((b, e, category))
+            for b, e, category in sorted(found):
+                begins.append(b)
+                ends.append(e)
+                cats.append(category)
+            offsets.append(len(cats))
+        location = pa.StructArray.from_arrays(
+            [pa.array(begins, pa.int32()), pa.array(ends, pa.int32())], names=["begin", "end"]
+        )
+        values = pa.StructArray.from_arrays(
+            [location, pa.array(cats, pa.string())], names=["location", "category"]
+        )
+        return pa.ListArray.from_arrays(
+            pa.array(offsets, pa.int32()), values, mask=pa.array(nulls, pa.bool_())
+        )
+
+    return entities_of
+
+
+def split_spans(text: str, pattern: str, sentence_pattern: str):
+    """Matches found in each sentence on its own, shifted to offsets in the whole text."""
+    out = []
+    for b, e in find_spans(text, sentence_pattern, trim=True):
+        for sb, se in find_spans(text[b - 1 : e - 1], pattern):
+            out.append((sb + b - 1, se + b - 1))
+    return out
+
+
+def split_span_function(pattern: str, sentence_pattern: str):
+    """Arrow column function: :func:`split_spans` of every text as ``array<struct<begin,end>>``."""
+    check_pattern(pattern)
+    check_pattern(sentence_pattern)
+
+    @F.arrow_udf(SPAN_ARRAY_TYPE)
+    def split_spans_of(col: pa.Array) -> pa.Array:
+        return _span_list_array(col.to_pylist(), lambda s: split_spans(s, pattern, sentence_pattern))
+
+    return split_spans_of

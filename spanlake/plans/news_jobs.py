@@ -9,13 +9,14 @@ job is the one that folds them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.functions.patterns import TRIGRAM_PATTERN
+from spanlake.functions.patterns import SENTENCE_PATTERN, SENTIMENT_TOKEN_PATTERN, TRIGRAM_PATTERN
 from spanlake.functions.spans import covered_text, match_count, match_texts, span_array
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, terms, topk, upsert
+from spanlake.plans.duckdb_sql import JSON_SPACE, TRAILING_SPACE, span_sql
 from spanlake.sources import news
 from spanlake.sources.rules import read_lexicon, read_rules, read_terms
 
@@ -416,3 +417,122 @@ def news_mentions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     watch = read_terms(spark, f"{data_dir}/watch_terms.parquet")
     found = terms.term_mentions(articles, "content", ["doc_id", "source"], watch)
     return found.groupBy("source", "term_id").agg(F.count_distinct("doc_id").alias("articles"))
+
+
+# DuckDB statements of the same results, over views named after the tables.
+
+_CLASSIFIED_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY file_path, line_no) AS id,
+  CASE WHEN trim(t, {JSON_SPACE}) = '' THEN 'blank'
+       WHEN NOT json_valid(t) THEN 'invalid'
+       WHEN json_type(t) <> 'OBJECT' THEN 'not_object'
+       WHEN NOT json_exists(t, '$.content') THEN 'missing'
+       ELSE CASE json_type(t, '$.content')
+              WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+              WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END
+  END AS line_class
+FROM (SELECT *, regexp_replace(line, '^\\x{{FEFF}}', '') AS t
+      FROM (SELECT DISTINCT file_path, line_no, source, arrived_at, line FROM news_lines))
+"""
+
+NEWS_JSONL_INGEST_SQL = f"""
+SELECT CAST(id AS BIGINT) AS id, t ->> '$.content' AS content FROM ({_CLASSIFIED_SQL})
+WHERE line_class IN ('string', 'number', 'boolean', 'null')
+"""
+
+NEWS_LINE_CLASSIFICATION_SQL = f"""
+SELECT source, line_class, CAST(count(*) AS BIGINT) AS lines FROM ({_CLASSIFIED_SQL}) GROUP BY 1, 2
+"""
+
+NEWS_REDELIVERY_REPORT_SQL = """
+SELECT file_path, min(source) AS source, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT line_no) AS BIGINT) AS lines,
+       CAST(count(*) - count(DISTINCT line_no) AS BIGINT) AS redelivered
+FROM news_lines GROUP BY file_path
+"""
+
+_ARTICLES_SQL = f"""
+SELECT CAST(id AS BIGINT) AS doc_id, source, t ->> '$.content' AS content FROM ({_CLASSIFIED_SQL})
+WHERE line_class IN ('string', 'number', 'boolean', 'null') AND (t ->> '$.content') IS NOT NULL
+"""
+
+NEWS_TRIGRAM_COUNTS_BY_SOURCE_SQL = f"""
+SELECT source, CAST(count(*) AS BIGINT) AS article_count,
+       CAST(sum(len(regexp_extract_all(content, '{TRIGRAM_PATTERN}'))) AS BIGINT) AS span_count
+FROM ({_ARTICLES_SQL}) GROUP BY source
+"""
+
+_TRIGRAM_TEXTS_SQL = f"""
+SELECT doc_id, source, unnest(regexp_extract_all(content, '{TRIGRAM_PATTERN}')) AS trigram FROM ({_ARTICLES_SQL})
+"""
+
+TOP_TRIGRAMS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, trigram) AS INTEGER) AS rank, trigram, occurrences
+FROM (SELECT trigram, CAST(count(*) AS BIGINT) AS occurrences FROM ({_TRIGRAM_TEXTS_SQL}) GROUP BY trigram)
+ORDER BY occurrences DESC, trigram LIMIT 100
+"""
+
+DISTINCT_TRIGRAM_COUNT_SQL = f"""
+SELECT a.source, CAST(count(DISTINCT t.trigram) AS BIGINT) AS distinct_trigrams,
+       CAST(count(t.trigram) AS BIGINT) AS matches
+FROM (SELECT DISTINCT source FROM ({_ARTICLES_SQL})) a LEFT JOIN ({_TRIGRAM_TEXTS_SQL}) t USING (source)
+GROUP BY a.source
+"""
+
+SENTENCE_SPANS_SQL = f"""
+SELECT doc_id, span_begin, span_end FROM ({span_sql(_ARTICLES_SQL, "doc_id", "content", SENTENCE_PATTERN, trim=True)})
+"""
+
+_ENTITY_RULES_SQL = "SELECT category, pattern FROM span_rules WHERE category <> 'TRIGRAM'"
+
+
+def _entity_spans_sql() -> str:
+    """One span statement per rule category, combined; the rules are the table's rows."""
+    return f"""
+SELECT DISTINCT a.doc_id, s.span_begin, s.span_end, s.category
+FROM ({_ARTICLES_SQL}) a,
+LATERAL (
+  SELECT category, CAST(e - length(m) AS INTEGER) AS span_begin, CAST(e AS INTEGER) AS span_end FROM (
+    SELECT category, i, m, 1 + sum(length(g) + coalesce(length(m), 0)) OVER (PARTITION BY category ORDER BY i) AS e
+    FROM (
+      SELECT category, unnest(regexp_extract_all(a.content, pattern)) AS m,
+             unnest(string_split_regex(a.content, pattern)) AS g,
+             unnest(range(len(string_split_regex(a.content, pattern)))) AS i
+      FROM ({_ENTITY_RULES_SQL})
+    )
+  ) WHERE m IS NOT NULL
+) s
+"""
+
+
+ENTITY_SPANS_SQL = _entity_spans_sql()
+
+NEWS_MENTIONS_BY_SOURCE_SQL = f"""
+SELECT a.source, t.term_id, CAST(count(DISTINCT a.doc_id) AS BIGINT) AS articles
+FROM ({_ARTICLES_SQL}) a JOIN watch_terms t ON t.term <> '' AND list_contains(string_split(a.content, ' '), t.term)
+GROUP BY 1, 2
+"""
+
+_LEXICON_SQL = f"""
+SELECT token, CAST(sum(weight) AS INTEGER) AS weight
+FROM (SELECT DISTINCT lower(trim(token, {TRAILING_SPACE})) AS token, weight FROM sentiment_lexicon) GROUP BY token
+"""
+
+SENTIMENT_SPANS_SQL = f"""
+WITH s AS ({span_sql(_ARTICLES_SQL, "doc_id", "content", SENTENCE_PATTERN, trim=True)}),
+tok AS (SELECT doc_id, span_begin, unnest(regexp_extract_all(lower(m), '{SENTIMENT_TOKEN_PATTERN}')) AS token FROM s),
+score AS (SELECT doc_id, span_begin, sum(l.weight) AS w FROM tok JOIN ({_LEXICON_SQL}) l USING (token) GROUP BY 1, 2),
+v AS (SELECT s.doc_id, s.span_begin, s.span_end,
+             CAST(least(greatest(2 + coalesce(score.w, 0), 0), 4) AS INTEGER) AS sentiment_value
+      FROM s LEFT JOIN score USING (doc_id, span_begin))
+SELECT doc_id, span_begin, span_end,
+       ['very negative', 'negative', 'neutral', 'positive', 'very positive'][sentiment_value + 1] AS sentiment_label,
+       sentiment_value
+FROM v
+"""
+
+DOCUMENT_SENTIMENT_SUMMARY_SQL = f"""
+SELECT doc_id, CAST(count(*) AS BIGINT) AS sentences, avg(sentiment_value) AS mean_value,
+       CAST(min(sentiment_value) AS INTEGER) AS min_value, CAST(max(sentiment_value) AS INTEGER) AS max_value
+FROM ({SENTIMENT_SPANS_SQL}) GROUP BY doc_id
+"""

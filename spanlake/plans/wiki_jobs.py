@@ -15,6 +15,7 @@ from spanlake.functions.patterns import SENTENCE_PATTERN, TRIGRAM_PATTERN, WHITE
 from spanlake.functions.spans import match_count, match_texts
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, split, terms
+from spanlake.plans.duckdb_sql import span_sql
 from spanlake.sources import wiki
 from spanlake.sources.rules import read_rules, read_terms
 
@@ -203,3 +204,108 @@ def wiki_article_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         match_count(text, TRIGRAM_PATTERN).alias("trigrams"),
         F.size(ann.entity_array(text, rules)).cast("bigint").alias("entities"),
     )
+
+
+# DuckDB statements of the same results, over views named after the tables.
+
+WIKI_LINE_VALIDATION_SQL = """
+SELECT file_path, line_no, reason IS NULL AS valid, reason FROM (
+  SELECT file_path, line_no,
+         CASE WHEN instr(line, '</title><text>') = 0 THEN 'no_delimiter'
+              WHEN instr(line, '</title><text>') < 15 THEN 'short_head'
+              WHEN length(line) < instr(line, '</title><text>') + 29 THEN 'short_tail' END AS reason
+  FROM wiki_dump_lines)
+"""
+
+WIKI_DUMP_INGEST_SQL = """
+SELECT CAST(id AS BIGINT) AS id, substring(line, 15, p - 15) AS title, substring(line, p + 14, n - p - 29) AS text
+FROM (SELECT row_number() OVER (ORDER BY file_path, line_no) AS id, line,
+             instr(line, '</title><text>') AS p, length(line) AS n FROM wiki_dump_lines)
+WHERE p >= 15 AND n >= p + 29
+"""
+
+ARTICLE_TRIGRAM_COUNTS_SQL = f"""
+SELECT id, title, CAST(len(regexp_extract_all(text, '{TRIGRAM_PATTERN}')) AS BIGINT) AS span_count
+FROM ({WIKI_DUMP_INGEST_SQL})
+"""
+
+TRIGRAM_FREQUENCIES_SQL = f"""
+SELECT trigram, CAST(count(*) AS BIGINT) AS occurrences, CAST(count(DISTINCT id) AS BIGINT) AS article_count
+FROM (SELECT id, unnest(regexp_extract_all(text, '{TRIGRAM_PATTERN}')) AS trigram FROM ({WIKI_DUMP_INGEST_SQL}))
+GROUP BY trigram
+"""
+
+ARTICLES_MENTIONING_TERM_SQL = f"""
+SELECT id, title FROM ({WIKI_DUMP_INGEST_SQL}) WHERE list_contains(string_split(text, ' '), 'Kestrel')
+"""
+
+_MENTIONS_SQL = f"""
+SELECT DISTINCT t.term_id, a.id FROM watch_terms t JOIN ({WIKI_DUMP_INGEST_SQL}) a
+  ON t.term <> '' AND list_contains(string_split(a.text, ' '), t.term)
+"""
+
+TERM_MENTION_RANKING_SQL = f"""
+WITH m AS (SELECT term_id, count(*) AS n FROM ({_MENTIONS_SQL}) GROUP BY term_id)
+SELECT t.term_id, t.term, CAST(coalesce(m.n, 0) AS BIGINT) AS article_count,
+       CAST(rank() OVER (ORDER BY coalesce(m.n, 0) DESC) AS INTEGER) AS rank
+FROM watch_terms t LEFT JOIN m USING (term_id)
+"""
+
+TERM_ARTICLE_INDEX_SQL = f"""
+WITH m AS (SELECT term_id, list_sort(list(id)) AS ids FROM ({_MENTIONS_SQL}) GROUP BY term_id)
+SELECT t.term_id, t.term, coalesce(m.ids, []::BIGINT[]) AS article_ids FROM watch_terms t LEFT JOIN m USING (term_id)
+"""
+
+TERM_COOCCURRENCE_SQL = f"""
+WITH m AS ({_MENTIONS_SQL})
+SELECT a.term_id AS term_id_a, b.term_id AS term_id_b, CAST(count(*) AS BIGINT) AS articles
+FROM m a JOIN m b ON a.id = b.id AND a.term_id < b.term_id GROUP BY 1, 2
+"""
+
+DUPLICATE_WIKI_PAGES_SQL = f"""
+SELECT CAST(min(id) AS BIGINT) AS first_id, title, CAST(length(text) AS INTEGER) AS text_chars,
+       CAST(count(*) AS BIGINT) AS copies
+FROM ({WIKI_DUMP_INGEST_SQL}) GROUP BY title, text HAVING count(*) > 1
+"""
+
+_SENTENCES_SQL = span_sql(WIKI_DUMP_INGEST_SQL, "id", "text", SENTENCE_PATTERN, trim=True)
+
+SPLIT_CORPUS_SQL = f"""
+SELECT id, CAST(match_no AS INTEGER) AS sentence_no, span_begin AS sentence_begin, m AS text FROM ({_SENTENCES_SQL})
+"""
+
+SPLIT_THEN_EXTRACT_SQL = f"""
+SELECT id, sentence_no, CAST(span_begin + sentence_begin - 1 AS INTEGER) AS span_begin,
+       CAST(span_end + sentence_begin - 1 AS INTEGER) AS span_end
+FROM ({span_sql(SPLIT_CORPUS_SQL, "id, sentence_no, sentence_begin", "text", TRIGRAM_PATTERN)})
+"""
+
+SENTENCE_TRIGRAM_COUNTS_SQL = f"""
+SELECT id, sentence_no, CAST(len(regexp_extract_all(text, '{TRIGRAM_PATTERN}')) AS BIGINT) AS span_count
+FROM ({SPLIT_CORPUS_SQL})
+"""
+
+
+def _agreement_sql(pattern: str) -> str:
+    whole = span_sql(WIKI_DUMP_INGEST_SQL, "id", "text", pattern)
+    parts = span_sql(SPLIT_CORPUS_SQL, "id, sentence_no, sentence_begin", "text", pattern)
+    return f"""
+WITH w AS (SELECT id, span_begin, span_end FROM ({whole})),
+s AS (SELECT id, span_begin + sentence_begin - 1 AS span_begin, span_end + sentence_begin - 1 AS span_end FROM ({parts})),
+a AS (SELECT id FROM ({WIKI_DUMP_INGEST_SQL}))
+SELECT a.id,
+  CAST((SELECT count(*) FROM w WHERE w.id = a.id) AS BIGINT) AS whole_count,
+  CAST((SELECT count(*) FROM s WHERE s.id = a.id) AS BIGINT) AS split_count,
+  CAST((SELECT count(*) FROM w WHERE w.id = a.id AND NOT EXISTS
+        (SELECT 1 FROM s WHERE s.id = w.id AND s.span_begin = w.span_begin AND s.span_end = w.span_end)) AS BIGINT) AS lost,
+  CAST((SELECT count(*) FROM s WHERE s.id = a.id AND NOT EXISTS
+        (SELECT 1 FROM w WHERE w.id = s.id AND w.span_begin = s.span_begin AND w.span_end = s.span_end)) AS BIGINT) AS gained
+FROM a
+"""
+
+
+SPLIT_AGREEMENT_SQL = _agreement_sql(TRIGRAM_PATTERN)
+
+SPLIT_AGREEMENT_WHITESPACE_PATTERN_SQL = f"""
+SELECT * FROM ({_agreement_sql(WHITESPACE_TRIGRAM_PATTERN)}) WHERE lost + gained > 0
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from spanlake.session import checkpoint_dir
 from spanlake.sources import news
 
-_ORDER = F.struct("arrived_at", "file_path", "line_no")
+_ORDER_FIELDS = ("arrived_at", "file_path", "line_no")
 
 
 def article_versions(lines: DataFrame) -> DataFrame:
@@ -39,7 +39,9 @@ def article_versions(lines: DataFrame) -> DataFrame:
 def _fold(rows: DataFrame) -> DataFrame:
     """Rows with (article_id, current fields, version_keys) folded to one per id."""
     folded = rows.groupBy("article_id").agg(
-        F.max_by(F.struct("source", "arrived_at", "content", "file_path", "line_no"), _ORDER).alias("_cur"),
+        F.max_by(
+            F.struct("source", "arrived_at", "content", "file_path", "line_no"), F.struct(*_ORDER_FIELDS)
+        ).alias("_cur"),
         F.array_distinct(F.flatten(F.collect_list("version_keys"))).alias("version_keys"),
     )
     return folded.select(

@@ -31,16 +31,23 @@ def number_rows(
     order_by: Sequence[str],
     id_col: str = "id",
     num_partitions: int | None = None,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``id_col``: the 1-based rank of each row in ``order_by`` order.
 
     The keys in ``order_by`` must be unique; ties would make ranks depend on
-    arrival order.  Ranks do not depend on how ``df`` is partitioned.
+    arrival order.  With ``dedupe`` rows repeating a key are first reduced to
+    one (use it only when such rows are copies); the range exchange already
+    clusters equal keys, so this adds no shuffle.  Ranks do not depend on how
+    ``df`` is partitioned.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     keys = [F.col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(n, *keys)
+    if dedupe:
+        ranged = ranged.dropDuplicates(list(order_by))
+    ranged = ranged.sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_row_tag", F.monotonically_increasing_id())
     tagged = materialize(tagged)
     tagged = tagged.withColumn("_part", F.shiftright("_row_tag", _POSITION_BITS)).withColumn(

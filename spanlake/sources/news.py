@@ -129,7 +129,7 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     Columns: id, file_path, line_no, source, arrived_at, line, line_class,
     content and ``_json`` (the parsed line, for callers that need other fields).
     """
-    numbered = number_rows(distinct_lines(lines), ["file_path", "line_no"], "id")
+    numbered = number_rows(lines, ["file_path", "line_no"], "id", dedupe=True)
     return with_line_class(numbered)
 
 

@@ -16,7 +16,7 @@ exchange is planned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,14 +32,17 @@ def number_rows(
     id_col: str = "id",
     num_partitions: int | None = None,
     dedupe: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``id_col``: the 1-based rank of each row in ``order_by`` order.
 
     The keys in ``order_by`` must be unique; ties would make ranks depend on
     arrival order.  With ``dedupe`` rows repeating a key are first reduced to
     one (use it only when such rows are copies); the range exchange already
-    clusters equal keys, so this adds no shuffle.  Ranks do not depend on how
-    ``df`` is partitioned.
+    clusters equal keys, so this adds no shuffle.  ``prepare`` may add
+    columns (it must keep every row, in place) before the rows are
+    materialised, so costly derived fields are computed once.  Ranks do not
+    depend on how ``df`` is partitioned.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
@@ -49,6 +52,8 @@ def number_rows(
         ranged = ranged.dropDuplicates(list(order_by))
     ranged = ranged.sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_row_tag", F.monotonically_increasing_id())
+    if prepare is not None:
+        tagged = prepare(tagged)
     tagged = materialize(tagged)
     tagged = tagged.withColumn("_part", F.shiftright("_row_tag", _POSITION_BITS)).withColumn(
         "_pos", F.col("_row_tag").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))

@@ -27,7 +27,7 @@ def article_versions(lines: DataFrame) -> DataFrame:
     """Valid lines with a JSON id: article_id, file_path, line_no, source, arrived_at, content."""
     classified = news.with_line_class(news.distinct_lines(lines))
     return classified.where(F.col("line_class").isin(*news.ARTICLE_CLASSES)).select(
-        news.json_id(F.col("_json")).alias("article_id"),
+        F.col("json_id").alias("article_id"),
         "file_path",
         "line_no",
         "source",

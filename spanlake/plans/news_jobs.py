@@ -67,9 +67,7 @@ def news_redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late lines arrive after publication, per outlet, to size a stream's allowed delay."""
     lines = news.with_line_class(news.distinct_lines(_lines(spark, data_dir)))
-    dated = lines.where(F.schema_of_variant(F.col("_json")).startswith("OBJECT")).select(
-        "source", "arrived_at", news.published_at(F.col("_json")).alias("published")
-    ).where(F.col("published").isNotNull())
+    dated = lines.where(F.col("published").isNotNull()).select("source", "arrived_at", "published")
     lag_us = F.unix_micros("arrived_at") - F.unix_micros("published")
     return dated.groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"),

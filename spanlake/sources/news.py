@@ -61,12 +61,34 @@ def _json_type(variant: Column) -> Column:
     )
 
 
+def published_at(json_value: Column) -> Column:
+    """The top-level ``published`` string as a UTC timestamp, when it has the ISO form."""
+    raw = F.try_variant_get(json_value, "$.published", "string")
+    is_string = F.schema_of_variant(F.try_variant_get(json_value, "$.published", "variant")) == "STRING"
+    return F.when(
+        is_string & F.regexp_like(raw, F.lit(_ISO_UTC)),
+        F.try_to_timestamp(raw, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
+    )
+
+
+def json_id(json_value: Column) -> Column:
+    """The top-level ``id`` when it is a non-empty JSON string."""
+    raw = F.try_variant_get(json_value, "$.id", "string")
+    is_string = F.schema_of_variant(F.try_variant_get(json_value, "$.id", "variant")) == "STRING"
+    return F.when(is_string & (raw != ""), raw)
+
+
 def with_line_class(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_json`` (the parsed variant), ``line_class`` and ``content``."""
+    """Add ``line_class``, ``content``, ``published``, ``json_id`` and ``is_object``.
+
+    The line is parsed once into a variant; every field is read from that
+    variant in a second projection, and the variant itself is not kept.
+    """
     text = without_bom(F.col(line_col))
-    trimmed = F.trim(text, F.lit(_JSON_SPACE))
-    parsed = F.try_parse_json(text)
-    top = _json_type(parsed)
+    parsed = lines.withColumn("_trimmed", F.trim(text, F.lit(_JSON_SPACE))).withColumn("_json", F.try_parse_json(text))
+    variant = F.col("_json")
+    trimmed = F.col("_trimmed")
+    top = _json_type(variant)
     # try_parse_json reads the first value and ignores what follows; require the
     # line to end where that value ends.
     single = (
@@ -75,43 +97,29 @@ def with_line_class(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(top == "string", trimmed.endswith('"'))
         .otherwise(F.regexp_like(trimmed, F.lit(_SCALAR)))
     )
-    content = F.try_variant_get(parsed, "$.content", "variant")
+    content = F.try_variant_get(variant, "$.content", "variant")
     line_class = (
         F.when(trimmed == "", F.lit("blank"))
-        .when(parsed.isNull() | ~single, F.lit("invalid"))
+        .when(variant.isNull() | ~single, F.lit("invalid"))
         .when(top != "object", F.lit("not_object"))
         .when(content.isNull(), F.lit("missing"))
         .otherwise(_json_type(content))
     )
-    return lines.withColumn("_json", parsed).withColumn("line_class", line_class).withColumn(
-        "content",
-        F.when(
-            F.col("line_class").isin(*ARTICLE_CLASSES),
-            F.try_variant_get(F.col("_json"), "$.content", "string"),
-        ),
-    )
-
-
-def published_at(json_value: Column) -> Column:
-    """The top-level ``published`` string as a UTC timestamp, when it has the ISO form."""
-    raw = F.try_variant_get(json_value, "$.published", "string")
-    is_string = F.schema_of_variant(F.try_variant_get(json_value, "$.published", "variant")) == "STRING"
-    return F.when(
-        is_string & F.regexp_like(raw, F.lit(_ISO_UTC)),
-        F.try_to_timestamp(raw, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
+    is_object = (trimmed != "") & variant.isNotNull() & single & (top == "object")
+    classified = parsed.select(
+        *[c for c in lines.columns],
+        line_class.alias("line_class"),
+        F.when(line_class.isin(*ARTICLE_CLASSES), F.try_variant_get(variant, "$.content", "string")).alias("content"),
+        F.when(is_object, published_at(variant)).alias("published"),
+        F.when(is_object, json_id(variant)).alias("json_id"),
+        F.coalesce(is_object, F.lit(False)).alias("is_object"),
     )
-
-
-def json_id(json_value: Column) -> Column:
-    """The top-level ``id`` when it is a non-empty JSON string."""
-    raw = F.try_variant_get(json_value, "$.id", "string")
-    is_string = F.schema_of_variant(F.try_variant_get(json_value, "$.id", "variant")) == "STRING"
-    return F.when(is_string & (raw != ""), raw)
+    return classified
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their class: file_path, line_no, source, arrived_at, line, line_class, content."""
-    return with_line_class(distinct_lines(lines)).drop("_json")
+    """Distinct lines with their class and parsed fields (see :func:`with_line_class`)."""
+    return with_line_class(distinct_lines(lines))
 
 
 def line_class_counts(lines: DataFrame) -> DataFrame:
@@ -127,10 +135,10 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with a gapless id in (file_path, line_no) order, classified.
 
     Columns: id, file_path, line_no, source, arrived_at, line, line_class,
-    content and ``_json`` (the parsed line, for callers that need other fields).
+    content, published, json_id and is_object.  Lines are parsed once, before
+    the numbered table is materialised, so later jobs read stored fields.
     """
-    numbered = number_rows(lines, ["file_path", "line_no"], "id", dedupe=True)
-    return with_line_class(numbered)
+    return number_rows(lines, ["file_path", "line_no"], "id", dedupe=True, prepare=with_line_class)
 
 
 def ingest_news(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +168,7 @@ def news_articles(lines: DataFrame) -> DataFrame:
         "source",
         "arrived_at",
         "content",
-        published_at(F.col("_json")).alias("published"),
+        "published",
     )
 
 

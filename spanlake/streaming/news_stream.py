@@ -66,7 +66,7 @@ def start_ingest(
     file_path, line_no, line and reason.  Each batch writes one folder per
     table, named by batch id, so a replayed batch replaces its own output.
     """
-    classified = news.with_line_class(distinct_stream(stream)).drop("_json")
+    classified = news.with_line_class(distinct_stream(stream))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         kept = batch.persist()
@@ -198,7 +198,7 @@ def start_windowed_counts(
     parsed = news.with_line_class(stream)
     dated = parsed.where(
         F.col("line_class").isin(*news.ARTICLE_CLASSES) & F.col("content").isNotNull()
-    ).select("file_path", "line_no", "source", news.published_at(F.col("_json")).alias("published"))
+    ).select("file_path", "line_no", "source", "published")
     dated = dated.where(F.col("published").isNotNull()).withWatermark("published", allowed_delay)
     unique = dated.dropDuplicatesWithinWatermark(["file_path", "line_no"])
     counts = unique.groupBy("source", F.window("published", window).alias("w")).agg(

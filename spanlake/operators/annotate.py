@@ -8,9 +8,10 @@ annotating a corpus is a map-only job; only reports that combine documents
 * Entities: every extraction rule applied independently; one entry per distinct
   (category, begin, end), ordered by begin, end and category.
 * Sentiment: per sentence, 2 plus the summed lexicon weights of its lower-case
-  ``[a-z]+`` tokens, clamped to 0..4, with a label for each value.  A small
-  lexicon is embedded in the plan as a literal map and scored on the JVM with
-  higher-order functions; a large one is joined to the exploded tokens.
+  ``[a-z]+`` tokens, clamped to 0..4, with a label for each value.  A lexicon
+  of bounded size travels with the sentence function and is looked up by hash
+  in the same pass that finds the sentences; a larger one is joined to the
+  exploded tokens.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from spanlake.functions.patterns import (
     SENTIMENT_LABELS,
     SENTIMENT_TOKEN_PATTERN,
 )
+from spanlake.functions.sentiment import SENTIMENT_ARRAY_TYPE, sentiment_function
 from spanlake.functions.spans import (
     RULE_SPAN_ARRAY_TYPE,
     SPAN_ARRAY_TYPE,
@@ -37,17 +39,9 @@ ENTITY_TYPE = T.StructType(
     [T.StructField("location", SPAN_ARRAY_TYPE.elementType), T.StructField("category", T.StringType())]
 )
 ENTITY_ARRAY_TYPE = T.ArrayType(ENTITY_TYPE)
-SENTIMENT_TYPE = T.StructType(
-    [
-        T.StructField("location", SPAN_ARRAY_TYPE.elementType),
-        T.StructField("sentiment_label", T.StringType()),
-        T.StructField("sentiment_value", T.IntegerType()),
-    ]
-)
-SENTIMENT_ARRAY_TYPE = T.ArrayType(SENTIMENT_TYPE)
 
-# Lexicons up to this size are embedded in the plan; larger ones are joined.
-MAX_LITERAL_LEXICON = 50_000
+# Lexicons up to this many tokens travel with the sentence function; larger ones are joined.
+MAX_EMBEDDED_LEXICON = 100_000
 
 
 def sentence_array(text: Column) -> Column:
@@ -68,17 +62,12 @@ def entity_array(text: Column, rules: Sequence[tuple[int, str, str]]) -> Column:
     return F.array_sort(F.array_distinct(as_entities))
 
 
-def lexicon_literal(lexicon: DataFrame) -> Column | None:
-    """The lexicon as a literal ``map<string,int>``, or None when it is too large to embed."""
-    rows = lexicon.select("token", "weight").limit(MAX_LITERAL_LEXICON + 1).collect()
-    if len(rows) > MAX_LITERAL_LEXICON:
+def lexicon_weights(lexicon: DataFrame) -> dict[str, int] | None:
+    """The lexicon as a token-to-weight dict, or None when it is too large to ship with tasks."""
+    rows = lexicon.select("token", "weight").limit(MAX_EMBEDDED_LEXICON + 1).collect()
+    if len(rows) > MAX_EMBEDDED_LEXICON:
         return None
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(r.token) for r in rows]),
-        F.array(*[F.lit(int(r.weight)) for r in rows]),
-    )
+    return {r.token: int(r.weight) for r in rows}
 
 
 def clamp_value(score: Column) -> Column:
@@ -91,23 +80,14 @@ def label_of(value: Column) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in SENTIMENT_LABELS]), value + 1)
 
 
-def sentence_score(sentence: Column, lexicon_map: Column) -> Column:
-    """Summed lexicon weights of the lower-case ``[a-z]+`` tokens of one sentence."""
-    tokens = F.regexp_extract_all(F.lower(sentence), F.lit(SENTIMENT_TOKEN_PATTERN), 0)
-    weights = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(lexicon_map, t), F.lit(0)))
-    return F.aggregate(weights, F.lit(0), lambda acc, w: acc + w)
-
+def sentiment_array(text: Column, weights: dict[str, int]) -> Column:
+    """``array<struct<location, sentiment_label, sentiment_value>>`` of the text's sentences; empty for null."""
+    return F.coalesce(sentiment_function(weights)(text), F.array().cast(SENTIMENT_ARRAY_TYPE))
 
-def sentiment_array(text: Column, sentences: Column, lexicon_map: Column) -> Column:
-    """``array<struct<location, sentiment_label, sentiment_value>>`` for the given sentences."""
 
-    def one(s: Column) -> Column:
-        value = clamp_value(sentence_score(F.substring(text, s["begin"], s["end"] - s["begin"]), lexicon_map))
-        return F.struct(
-            s.alias("location"), label_of(value).alias("sentiment_label"), value.alias("sentiment_value")
-        )
-
-    return F.transform(sentences, one)
+def locations(sentiments: Column) -> Column:
+    """The sentence spans of a sentiment array."""
+    return F.transform(sentiments, lambda s: s["location"])
 
 
 def sentence_rows(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
@@ -133,11 +113,10 @@ def sentiment_rows(
     df: DataFrame, text_col: str, keys: Sequence[str], lexicon: DataFrame
 ) -> DataFrame:
     """One row per sentence with its label and value: keys, span_begin, span_end, label, value."""
-    lexicon_map = lexicon_literal(lexicon)
-    if lexicon_map is None:
+    weights = lexicon_weights(lexicon)
+    if weights is None:
         return _sentiment_rows_joined(df, text_col, keys, lexicon)
-    text = F.col(text_col)
-    scored = sentiment_array(text, sentence_array(text), lexicon_map)
+    scored = sentiment_array(F.col(text_col), weights)
     return df.select(*keys, F.explode(scored).alias("_s")).select(
         *keys,
         F.col("_s.location.begin").alias("span_begin"),
@@ -182,19 +161,19 @@ def annotate(
 ) -> DataFrame:
     """Keys plus ``sentences``, ``entities`` and ``sentiments`` arrays; never null.
 
-    Rows with null text get empty arrays.
+    Rows with null text get empty arrays.  Sentences are the locations of the
+    sentiment array, so each text is scanned for sentences once.
     """
-    lexicon_map = lexicon_literal(lexicon)
-    if lexicon_map is None:
-        raise ValueError(f"nested annotation embeds the lexicon; it has more than {MAX_LITERAL_LEXICON} tokens")
+    weights = lexicon_weights(lexicon)
+    if weights is None:
+        raise ValueError(f"nested annotation ships the lexicon with tasks; it has more than {MAX_EMBEDDED_LEXICON} tokens")
     text = F.col(text_col)
-    with_sentences = df.select(*keys, text.alias("_text"), sentence_array(text).alias("sentences"))
-    return with_sentences.select(
+    scored = df.select(
         *keys,
-        "sentences",
-        entity_array(F.col("_text"), rules).cast(ENTITY_ARRAY_TYPE).alias("entities"),
-        sentiment_array(F.col("_text"), F.col("sentences"), lexicon_map).cast(SENTIMENT_ARRAY_TYPE).alias("sentiments"),
+        entity_array(text, rules).cast(ENTITY_ARRAY_TYPE).alias("entities"),
+        sentiment_array(text, weights).alias("sentiments"),
     )
+    return scored.select(*keys, locations(F.col("sentiments")).alias("sentences"), "entities", "sentiments")
 
 
 def containing_sentence_no(entity: Column, sentences: Column) -> Column:

@@ -39,6 +39,13 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lexicon(spark, f"{data_dir}/sentiment_lexicon.parquet")
 
 
+def _weights(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    weights = ann.lexicon_weights(_lexicon(spark, data_dir))
+    if weights is None:
+        raise ValueError(f"sentence reports ship the lexicon with tasks; it has more than {ann.MAX_EMBEDDED_LEXICON} tokens")
+    return weights
+
+
 # Ingestion and audits
 
 
@@ -183,16 +190,14 @@ def _placed_entities(spark: SparkSession, data_dir: str, categories=None) -> Dat
     rules = _entity_rules(spark, data_dir)
     if categories is not None:
         rules = [r for r in rules if r[1] in categories]
-    lexicon_map = ann.lexicon_literal(_lexicon(spark, data_dir))
+    weights = _weights(spark, data_dir)
     base = articles.select(
         "doc_id",
         "content",
-        ann.sentence_array(F.col("content")).alias("sentences"),
+        ann.sentiment_array(F.col("content"), weights).alias("sentiments"),
         ann.entity_array(F.col("content"), rules).alias("entities"),
     )
-    with_values = base.withColumn(
-        "sentiments", ann.sentiment_array(F.col("content"), F.col("sentences"), lexicon_map)
-    )
+    with_values = base.withColumn("sentences", ann.locations(F.col("sentiments")))
     placed = with_values.select(
         "doc_id",
         "content",
@@ -299,13 +304,12 @@ def trigram_entity_containment(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sentence_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles with the array of their sentence values."""
     articles = _articles(spark, data_dir)
-    lexicon_map = ann.lexicon_literal(_lexicon(spark, data_dir))
     scored = articles.select(
         "doc_id",
         "source",
         "published",
         "content",
-        ann.sentiment_array(F.col("content"), ann.sentence_array(F.col("content")), lexicon_map).alias("s"),
+        ann.sentiment_array(F.col("content"), _weights(spark, data_dir)).alias("s"),
     )
     return scored
 

@@ -26,11 +26,17 @@ def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def line_array(content: Column) -> Column:
-    """The lines of a file's text, without terminators; a final terminator adds no line."""
-    parts = F.split(content, LINE_TERMINATOR, -1)
-    return F.when(
-        F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)
-    ).otherwise(parts)
+    """The lines of a file's text, without terminators; a final terminator adds no line.
+
+    One final terminator is cut off first, so the text is split only once.
+    """
+    n = F.length(content)
+    body = (
+        F.when(content.endswith("\r\n"), F.substring(content, F.lit(1), n - 2))
+        .when(content.endswith("\n") | content.endswith("\r"), F.substring(content, F.lit(1), n - 1))
+        .otherwise(content)
+    )
+    return F.when(content == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, LINE_TERMINATOR, -1))
 
 
 def cut_lines(files: DataFrame, spread: bool = True) -> DataFrame:
@@ -167,7 +173,9 @@ def presplit_consistency(files: DataFrame) -> DataFrame:
 
     Texts are compared after removing all white space (space, tab, CR, LF);
     pieces are joined in piece order.  An id with several whole records is
-    consistent if any of them matches.
+    consistent if any of them matches.  Whole texts are reduced to SHA-256
+    digests where they are read, so only 32 bytes per record cross the
+    shuffle; only the pieces, which must be put in order, move as text.
     """
     whitespace = r"[ \t\r\n]"
     lines = cut_lines(files.where(F.col("split").isin("whole", "split")))
@@ -176,29 +184,27 @@ def presplit_consistency(files: DataFrame) -> DataFrame:
 
     joined_pieces = pieces.groupBy("test", "article_id").agg(
         F.count(F.lit(1)).alias("pieces"),
-        F.array_sort(
-            F.collect_list(F.struct("piece_no", "file_path", "line_no", "text"))
-        ).alias("_parts"),
+        F.array_sort(F.collect_list(F.struct("piece_no", "file_path", "line_no", "text"))).alias("_parts"),
     ).select(
         "test",
         "article_id",
         "pieces",
-        F.regexp_replace(
-            F.array_join(F.transform("_parts", lambda p: p["text"]), ""), whitespace, ""
-        ).alias("_split_text"),
+        F.sha2(
+            F.regexp_replace(F.array_join(F.transform("_parts", lambda p: p["text"]), ""), whitespace, ""), 256
+        ).alias("_split_digest"),
     )
-    whole_texts = whole.select(
-        "test", "article_id", F.regexp_replace("text", whitespace, "").alias("_whole_text")
+    whole_digests = whole.select(
+        "test", "article_id", F.sha2(F.regexp_replace("text", whitespace, ""), 256).alias("_whole_digest")
     )
-    both = whole_texts.join(joined_pieces, ["test", "article_id"], "full_outer")
+    both = whole_digests.join(joined_pieces, ["test", "article_id"], "full_outer")
     return both.groupBy("test", "article_id").agg(
-        F.max(F.col("_whole_text").isNotNull()).alias("in_whole"),
+        F.max(F.col("_whole_digest").isNotNull()).alias("in_whole"),
         F.coalesce(F.max("pieces"), F.lit(0)).cast("bigint").alias("pieces"),
         F.coalesce(
             F.max(
-                F.col("_whole_text").isNotNull()
-                & F.col("_split_text").isNotNull()
-                & (F.col("_whole_text") == F.col("_split_text"))
+                F.col("_whole_digest").isNotNull()
+                & F.col("_split_digest").isNotNull()
+                & (F.col("_whole_digest") == F.col("_split_digest"))
             ),
             F.lit(False),
         ).alias("same"),

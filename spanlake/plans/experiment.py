@@ -2,8 +2,10 @@
 
 Usage::
 
-    spark-submit -m spanlake.plans.experiment <data_dir> <test> <split> <isOneSentence>
-    python -m spanlake.plans.experiment <data_dir> <test> <split> <isOneSentence>
+    python -m spanlake.plans.experiment <data_dir> <test> <split> <isOneSentence> [--text]
+
+(on a cluster, ship the package with ``--py-files`` and call :func:`main` from
+the submitted script).
 
 ``data_dir`` holds ``corpus_files.parquet``; the chosen variant's lines are read
 as plain text into one declared string column (header lines included), named

@@ -29,9 +29,8 @@ from spanlake.functions.patterns import (
 )
 from spanlake.functions.sentiment import SENTIMENT_ARRAY_TYPE, sentiment_function
 from spanlake.functions.spans import (
-    RULE_SPAN_ARRAY_TYPE,
     SPAN_ARRAY_TYPE,
-    rule_span_array,
+    entity_struct_function,
     span_array,
 )
 
@@ -50,16 +49,12 @@ def sentence_array(text: Column) -> Column:
 
 
 def entity_array(text: Column, rules: Sequence[tuple[int, str, str]]) -> Column:
-    """``array<struct<location:struct<begin,end>, category>>``, distinct and ordered."""
-    raw = F.coalesce(rule_span_array(text, rules), F.array().cast(RULE_SPAN_ARRAY_TYPE))
-    as_entities = F.transform(
-        raw,
-        lambda m: F.struct(
-            F.struct(m["begin"].alias("begin"), m["end"].alias("end")).alias("location"),
-            m["category"].alias("category"),
-        ),
-    )
-    return F.array_sort(F.array_distinct(as_entities))
+    """``array<struct<location:struct<begin,end>, category>>``, distinct and ordered; empty for null.
+
+    Distinctness and order are settled where the matches are found, so no
+    array set operation over structs (which compares elements pairwise) is needed.
+    """
+    return F.coalesce(entity_struct_function(rules)(text), F.array().cast(ENTITY_ARRAY_TYPE))
 
 
 def lexicon_weights(lexicon: DataFrame) -> dict[str, int] | None:
@@ -170,7 +165,7 @@ def annotate(
     text = F.col(text_col)
     scored = df.select(
         *keys,
-        entity_array(text, rules).cast(ENTITY_ARRAY_TYPE).alias("entities"),
+        entity_array(text, rules).alias("entities"),
         sentiment_array(text, weights).alias("sentiments"),
     )
     return scored.select(*keys, locations(F.col("sentiments")).alias("sentences"), "entities", "sentiments")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.functions.patterns import SENTENCE_PATTERN, TRIGRAM_PATTERN
@@ -69,17 +69,33 @@ def _whole_and_split(df: DataFrame, key: str, text_col: str, pattern: str) -> Da
     )
 
 
+def _packed(spans: Column) -> Column:
+    """Spans as ``bigint`` values (begin in the high half), so set operations hash them.
+
+    Array set operations compare struct elements pairwise; on packed longs they
+    use a hash set and stay linear in the number of spans.
+    """
+    return F.transform(
+        spans, lambda s: F.shiftleft(s["begin"].cast("bigint"), 32).bitwiseOR(s["end"].cast("bigint"))
+    )
+
+
+def _unpacked(value: Column) -> tuple[Column, Column]:
+    return F.shiftright(value, 32).cast("int"), value.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+
+
 def split_agreement(
     df: DataFrame, key: str = "id", text_col: str = "text", pattern: str = TRIGRAM_PATTERN
 ) -> DataFrame:
     """Per document: whole_count, split_count, lost and gained spans under splitting."""
     both = _whole_and_split(df, key, text_col, pattern)
+    whole, split_ = _packed(F.col("_whole")), _packed(F.col("_split"))
     return both.select(
         key,
         F.size("_whole").cast("bigint").alias("whole_count"),
         F.size("_split").cast("bigint").alias("split_count"),
-        F.size(F.array_except("_whole", "_split")).cast("bigint").alias("lost"),
-        F.size(F.array_except("_split", "_whole")).cast("bigint").alias("gained"),
+        F.size(F.array_except(whole, split_)).cast("bigint").alias("lost"),
+        F.size(F.array_except(split_, whole)).cast("bigint").alias("gained"),
     )
 
 
@@ -88,16 +104,14 @@ def split_disagreement_spans(
 ) -> DataFrame:
     """Spans found on one side only: key, span_begin, span_end and side (whole or split)."""
     both = _whole_and_split(df, key, text_col, pattern)
+    whole, split_ = _packed(F.col("_whole")), _packed(F.col("_split"))
     sided = both.select(
         key,
         F.concat(
-            F.transform(F.array_except("_whole", "_split"), lambda s: F.struct(s.alias("s"), F.lit("whole").alias("side"))),
-            F.transform(F.array_except("_split", "_whole"), lambda s: F.struct(s.alias("s"), F.lit("split").alias("side"))),
+            F.transform(F.array_except(whole, split_), lambda v: F.struct(v.alias("v"), F.lit("whole").alias("side"))),
+            F.transform(F.array_except(split_, whole), lambda v: F.struct(v.alias("v"), F.lit("split").alias("side"))),
         ).alias("_d"),
     )
-    return sided.select(key, F.explode("_d").alias("_x")).select(
-        key,
-        F.col("_x.s.begin").alias("span_begin"),
-        F.col("_x.s.end").alias("span_end"),
-        F.col("_x.side").alias("side"),
-    )
+    exploded = sided.select(key, F.explode("_d").alias("_x"))
+    begin, end = _unpacked(F.col("_x.v"))
+    return exploded.select(key, begin.alias("span_begin"), end.alias("span_end"), F.col("_x.side").alias("side"))

@@ -95,12 +95,38 @@ def _utf16_shift(text: str):
     return prefix
 
 
+@functools.lru_cache(maxsize=512)
+def required_characters(pattern: str) -> tuple[str, ...]:
+    """Characters that every match must contain: literals at the top level of the pattern.
+
+    A text lacking one of them cannot match, so the search can be skipped.
+    Anything the standard parser does not describe plainly gives no requirement.
+    """
+    try:
+        from re import _parser
+
+        parsed = _parser.parse(python_pattern(pattern), re.ASCII)
+    except Exception:
+        return ()
+    if parsed.state.flags & re.IGNORECASE:
+        return ()
+    literal = getattr(_parser, "LITERAL", None)
+    found = []
+    for op, arg in parsed:
+        if op is literal and isinstance(arg, int):
+            found.append(chr(arg))
+    return tuple(dict.fromkeys(found))
+
+
 def find_spans(text: str, pattern: str, units: str = "codepoints", trim: bool = False):
     """All leftmost non-overlapping matches of ``pattern`` as (begin, end) pairs.
 
     ``trim`` removes trailing white space from each match (sentence rules).
     A zero-length match raises :class:`EmptyMatchError`.
     """
+    for ch in required_characters(pattern):
+        if ch not in text:
+            return []
     rx = compile_pattern(pattern)
     out = []
     for m in rx.finditer(text):

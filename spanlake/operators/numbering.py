@@ -38,8 +38,10 @@ def number_rows(
 
     The keys in ``order_by`` must be unique; ties would make ranks depend on
     arrival order.  With ``dedupe`` rows repeating a key are first reduced to
-    one (use it only when such rows are copies); the range exchange already
-    clusters equal keys, so this adds no shuffle.  ``prepare`` may add
+    one (use it only when such rows are copies).  That happens before the
+    range exchange, as an aggregation with a map-side partial step, so even a
+    key copied into a third of all rows leaves each task as a single row and
+    cannot pile up in one range partition.  ``prepare`` may add
     columns (it must keep every row, in place) before the rows are
     materialised, so costly derived fields are computed once.  Ranks do not
     depend on how ``df`` is partitioned.
@@ -47,10 +49,9 @@ def number_rows(
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     keys = [F.col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *keys)
     if dedupe:
-        ranged = ranged.dropDuplicates(list(order_by))
-    ranged = ranged.sortWithinPartitions(*keys)
+        df = df.dropDuplicates(list(order_by))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ranged.withColumn("_row_tag", F.monotonically_increasing_id())
     if prepare is not None:
         tagged = prepare(tagged)

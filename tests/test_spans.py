@@ -88,3 +88,13 @@ def test_sql_function_explodes_over_a_view(spark):
     extract.register_span_function(spark, "TRI_SPANS")
     got = sorted(tuple(r.col) for r in spark.sql("SELECT explode(TRI_SPANS(text)) FROM tiny_articles").collect())
     assert got == [(1, 6), (1, 6), (7, 12)]
+
+
+def test_required_characters_only_skip_texts_that_cannot_match():
+    from spanlake.functions.spans import required_characters
+
+    assert required_characters(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+") == ("@",)
+    assert required_characters(r"a|b@") == ()
+    assert required_characters(r"(?i)abc") == ()
+    assert find_spans("write to ADA@X.ORG", r"(?i)ada@x\.org") == [(10, 19)]
+    assert find_spans("no at sign " + "x" * 5000, r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+") == []

@@ -137,3 +137,13 @@ def test_upsert_batches_in_any_order_match_one_merge(spark, step):
     all_at_once = upsert.merge_articles(None, upsert.article_versions(_all_lines(spark)))
     assert rows(upsert.public_columns(current)) == rows(upsert.public_columns(all_at_once))
     assert {r.article_id: r.versions for r in upsert.public_columns(current).collect()} == {"a": 2, "b": 1, "c": 1, "d": 1}
+
+
+def test_upsert_through_stored_tables(spark, scratch):
+    from spanlake.operators import upsert
+
+    first = upsert.upsert(spark, None, upsert.article_versions(_frame(spark, DELIVERIES[0] + DELIVERIES[1])), f"{scratch}/v1")
+    assert first.count() == 3
+    second = upsert.upsert(spark, f"{scratch}/v1", upsert.article_versions(_frame(spark, DELIVERIES[2])), f"{scratch}/v2")
+    expected = upsert.public_columns(upsert.merge_articles(None, upsert.article_versions(_all_lines(spark))))
+    assert rows(second) == rows(expected)

@@ -31,7 +31,11 @@ def mentions(text: Column, term: str) -> Column:
 
 
 def term_mentions(df: DataFrame, text_col: str, keys: Sequence[str], terms: DataFrame) -> DataFrame:
-    """One row per (row, mentioned term): the keys and term_id.  Empty terms never match."""
+    """One row per (row, mentioned term): the keys and term_id.  Empty terms never match.
+
+    Each input row gives each term at most once, so counting rows per term
+    counts mentioning rows.
+    """
     usable = terms.where(F.col("term") != "").select("term_id", "term")
     rows = usable.limit(MAX_LITERAL_TERMS + 1).collect()
     if len(rows) <= MAX_LITERAL_TERMS:

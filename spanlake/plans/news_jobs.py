@@ -418,7 +418,8 @@ def news_mentions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = _articles(spark, data_dir)
     watch = read_terms(spark, f"{data_dir}/watch_terms.parquet")
     found = terms.term_mentions(articles, "content", ["doc_id", "source"], watch)
-    return found.groupBy("source", "term_id").agg(F.count_distinct("doc_id").alias("articles"))
+    # Each (article, term) mention is one row, so a plain count counts articles.
+    return found.groupBy("source", "term_id").agg(F.count(F.lit(1)).alias("articles"))
 
 
 # DuckDB statements of the same results, over views named after the tables.

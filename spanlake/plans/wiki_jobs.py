@@ -85,7 +85,7 @@ def _mention_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_mention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch terms by the number of articles mentioning them, with a competition rank."""
-    counts = _mention_rows(spark, data_dir).groupBy("term_id").agg(F.count_distinct("id").alias("n"))
+    counts = _mention_rows(spark, data_dir).groupBy("term_id").agg(F.count(F.lit(1)).alias("n"))
     all_terms = _terms(spark, data_dir).join(counts, "term_id", "left").select(
         "term_id", "term", F.coalesce("n", F.lit(0)).cast("bigint").alias("article_count")
     )

@@ -17,7 +17,7 @@ from spanlake.functions.spans import covered_text, match_count, match_texts, spa
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, terms, topk, upsert
 from spanlake.plans.duckdb_sql import JSON_SPACE, TRAILING_SPACE, span_sql
-from spanlake.sources import news
+from spanlake.sources import corpus, news
 from spanlake.sources.rules import read_lexicon, read_rules, read_terms
 
 CONTACT_CATEGORIES = ("EMAIL", "PHONE", "IP")
@@ -357,6 +357,20 @@ def sentiment_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_sentence_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentence spans of every article from a segmenter trained on the pre-split benchmark corpus.
+
+    The boundary classifier is fitted (Spark ML) on all candidates of the
+    corpus articles whose split variant matches their whole text, then applied
+    to news content map-only.
+    """
+    from spanlake.operators import segmenter
+
+    files = corpus.read_corpus_files(spark, f"{data_dir}/corpus_files.parquet")
+    model = segmenter.train(segmenter.training_examples(files))
+    return segmenter.model_sentence_rows(_articles(spark, data_dir), "content", ["doc_id"], model)
+
+
 # Trigram statistics
 
 

@@ -85,8 +85,8 @@ def upsert(spark: SparkSession, current_path: str | None, versions: DataFrame, n
     if current_path:
         table = ArticleTable(spark.read.parquet(f"{current_path}/current"), spark.read.parquet(f"{current_path}/keys"))
     merged = merge_articles(table, versions)
-    merged.current.write.mode("overwrite").parquet(f"{new_path}/current")
-    merged.keys.write.mode("overwrite").parquet(f"{new_path}/keys")
+    merged.current.write.mode("errorifexists").parquet(f"{new_path}/current")
+    merged.keys.write.mode("errorifexists").parquet(f"{new_path}/keys")
     stored = ArticleTable(spark.read.parquet(f"{new_path}/current"), spark.read.parquet(f"{new_path}/keys"))
     return public_columns(stored)
 

@@ -120,7 +120,7 @@ def annotate_news_articles(spark: SparkSession, data_dir: str, output_path: str
         articles, "content", ["id"], _entity_rules(spark, data_dir), _lexicon(spark, data_dir)
     ).withColumnRenamed("id", "doc_id")
     path = output_path or upsert.scratch_table_path(spark, "annotated_news_articles")
-    annotated.write.mode("overwrite").parquet(path)
+    annotated.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -183,5 +183,5 @@ def redelivery_report(lines: DataFrame) -> DataFrame:
 
 def write_ingest(articles: DataFrame, quarantine: DataFrame, article_path: str, quarantine_path: str) -> None:
     """Store the article and quarantine tables as Parquet."""
-    articles.write.mode("overwrite").parquet(article_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    articles.write.mode("errorifexists").parquet(article_path)
+    quarantine.write.mode("errorifexists").parquet(quarantine_path)

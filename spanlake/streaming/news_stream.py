@@ -5,11 +5,12 @@ with streaming deduplication on (file_path, line_no), and keeps its progress in
 a checkpoint location, so a stop and restart resumes from the last committed
 batch without losing or repeating lines.
 
-* Appended outputs (articles, alerts) go through the exactly-once file sink, or
-  through ``foreachBatch`` writing one folder per batch id, which a replayed
-  batch overwrites.
+* Appended outputs (ingested lines, alerts, closed windows) go through the
+  exactly-once file sink, whose metadata log ignores uncommitted files.
 * Running totals use complete-mode aggregation; each batch writes a full
-  snapshot to ``snapshots/batch=<id>`` and readers take the newest.
+  snapshot to a fresh ``snapshots/batch=<id>/attempt=<uuid>`` folder, then a
+  commit marker; readers take the newest marked one, so nothing is ever
+  overwritten or removed.
 * Deduplication without a watermark keeps one key per distinct line in the
   state store, so copies are caught however far apart they arrive; use the
   RocksDB state store provider for large streams.  The event-time window job
@@ -18,6 +19,8 @@ batch without losing or repeating lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,32 +63,44 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 def start_ingest(
     stream: DataFrame, output_root: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Append valid lines to ``articles/`` and malformed ones to ``quarantine/``.
+    """Append every distinct line to ``ingest/``, partitioned into articles and quarantine.
 
-    Articles are (file_path, line_no, source, content); quarantined lines keep
-    file_path, line_no, line and reason.  Each batch writes one folder per
-    table, named by batch id, so a replayed batch replaces its own output.
+    Article rows carry (file_path, line_no, source, content); quarantined rows
+    keep file_path, line_no, line and reason.  The file sink commits each batch
+    in its metadata log, so a replayed batch is never read twice and nothing
+    written earlier has to be removed.
     """
     classified = news.with_line_class(distinct_stream(stream))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        valid = F.col("line_class").isin(*news.ARTICLE_CLASSES)
-        kept.where(valid).select("file_path", "line_no", "source", "content").write.mode("overwrite").parquet(
-            f"{output_root}/articles/batch_id={batch_id}"
-        )
-        kept.where(~valid).select(
-            "file_path", "line_no", "line", F.col("line_class").alias("reason")
-        ).write.mode("overwrite").parquet(f"{output_root}/quarantine/batch_id={batch_id}")
-        kept.unpersist()
-
-    writer = classified.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    valid = F.col("line_class").isin(*news.ARTICLE_CLASSES)
+    rows = classified.select(
+        "file_path",
+        "line_no",
+        "source",
+        F.when(valid, F.col("content")).alias("content"),
+        F.when(~valid, F.col("line")).alias("line"),
+        F.when(~valid, F.col("line_class")).alias("reason"),
+        F.when(valid, F.lit("article")).otherwise(F.lit("quarantine")).alias("kind"),
+    )
+    writer = (
+        rows.writeStream.outputMode("append")
+        .format("parquet")
+        .partitionBy("kind")
+        .option("path", f"{output_root}/ingest")
+        .option("checkpointLocation", checkpoint)
+    )
     return _trigger(writer, available_now, processing_time).start()
 
 
 def ingested_articles(spark: SparkSession, output_root: str) -> DataFrame:
-    """The article table written by :func:`start_ingest`."""
-    return spark.read.parquet(f"{output_root}/articles").select("file_path", "line_no", "source", "content")
+    """The article rows written by :func:`start_ingest`."""
+    table = spark.read.parquet(f"{output_root}/ingest")
+    return table.where(F.col("kind") == "article").select("file_path", "line_no", "source", "content")
+
+
+def quarantined_lines(spark: SparkSession, output_root: str) -> DataFrame:
+    """The malformed lines written by :func:`start_ingest`, with their reason."""
+    table = spark.read.parquet(f"{output_root}/ingest")
+    return table.where(F.col("kind") == "quarantine").select("file_path", "line_no", "line", "reason")
 
 
 def _articles(stream: DataFrame) -> DataFrame:
@@ -97,7 +112,13 @@ def _articles(stream: DataFrame) -> DataFrame:
 
 def _start_snapshots(result: DataFrame, output_root: str, checkpoint: str, available_now: bool, processing_time):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_root}/snapshots/batch={batch_id}")
+        # Every attempt gets its own folder, so a replayed batch never touches earlier output;
+        # a one-row marker, written after the snapshot, says the snapshot is complete.
+        attempt = uuid.uuid4().hex
+        folder = f"{output_root}/snapshots/batch={batch_id}/attempt={attempt}"
+        batch.write.mode("errorifexists").parquet(folder)
+        marker = batch.sparkSession.createDataFrame([(batch_id, folder)], "batch long, folder string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{output_root}/commits/attempt={attempt}")
 
     writer = (
         result.writeStream.outputMode("complete")
@@ -108,10 +129,16 @@ def _start_snapshots(result: DataFrame, output_root: str, checkpoint: str, avail
 
 
 def latest_snapshot(spark: SparkSession, output_root: str) -> DataFrame:
-    """The newest complete snapshot written by a running-totals job."""
-    snapshots = spark.read.parquet(f"{output_root}/snapshots")
-    newest = snapshots.agg(F.max("batch")).first()[0]
-    return snapshots.where(F.col("batch") == F.lit(newest)).drop("batch")
+    """The newest complete snapshot written by a running-totals job.
+
+    Only snapshots with a commit marker count, so attempts cut short by a
+    failure are ignored.  The markers hold one row per attempt.
+    """
+    markers = spark.read.parquet(f"{output_root}/commits").select("batch", "folder")
+    newest = markers.orderBy(F.col("batch").desc(), F.col("folder")).first()
+    if newest is None:
+        raise FileNotFoundError(f"no complete snapshot under {output_root}/snapshots")
+    return spark.read.parquet(newest.folder)
 
 
 def start_trigram_counts(

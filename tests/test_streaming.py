@@ -62,7 +62,7 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, scratch):
         numbered.where(F.col("line_class").isin(*news.ARTICLE_CLASSES)).select("file_path", "line_no", "source", "content")
     )
     assert got == expected
-    assert rows(spark.read.parquet(f"{out}/quarantine").select("file_path", "line_no", "reason")) == [("f1", 3, "invalid")]
+    assert rows(ns.quarantined_lines(spark, out).select("file_path", "line_no", "reason")) == [("f1", 3, "invalid")]
 
 
 def test_running_trigram_counts(spark, scratch):
@@ -147,3 +147,20 @@ def test_upsert_through_stored_tables(spark, scratch):
     second = upsert.upsert(spark, f"{scratch}/v1", upsert.article_versions(_frame(spark, DELIVERIES[2])), f"{scratch}/v2")
     expected = upsert.public_columns(upsert.merge_articles(None, upsert.article_versions(_all_lines(spark))))
     assert rows(second) == rows(expected)
+
+
+def test_streams_over_the_whole_table_equal_the_batch_jobs(spark, sf001, scratch):
+    from spanlake.plans import news_jobs, stream_jobs
+
+    assert rows(stream_jobs.stream_trigram_counts_by_source(spark, sf001, f"{scratch}/counts")) == rows(
+        news_jobs.news_trigram_counts_by_source(spark, sf001)
+    )
+    ingested = rows(stream_jobs.news_stream_ingest(spark, sf001, f"{scratch}/ingest"))
+    numbered = news.numbered_lines(news.read_news_lines(spark, f"{sf001}/news_lines.parquet"))
+    batch = rows(numbered.where(F.col("line_class").isin(*news.ARTICLE_CLASSES)).select("file_path", "line_no", "source", "content"))
+    assert ingested == batch
+    alerts = rows(stream_jobs.stream_entity_alerts(spark, sf001, f"{scratch}/alerts").select("file_path", "line_no", "category", "span_begin", "span_end"))
+    articles = news.news_articles(news.read_news_lines(spark, f"{sf001}/news_lines.parquet"))
+    spans = news_jobs.entity_spans(spark, sf001).where(F.col("category").isin("EMAIL", "PHONE", "IP"))
+    expected = rows(spans.join(articles.select("doc_id", "file_path", "line_no"), "doc_id").select("file_path", "line_no", "category", "span_begin", "span_end"))
+    assert alerts == expected

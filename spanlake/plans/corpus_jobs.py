@@ -15,6 +15,7 @@ from spanlake.functions.patterns import TRIGRAM_PATTERN
 from spanlake.operators import extract
 from spanlake.sources import corpus
 from spanlake.sources.rules import read_rules
+from spanlake.plans.duckdb_sql import rule_span_sql
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,3 +214,8 @@ FROM r
 WHERE digits <> '' AND length(text) >= length(digits) + 3 AND right(text, 1) = '"'
   AND position('"' IN replace(substring(text, length(digits) + 3, length(text) - length(digits) - 3), '""', '')) = 0
 """
+
+RULE_SPANS_OVER_CORPUS_SQL = f"""
+SELECT file_path, line_no, rule_id, span_begin, span_end
+FROM ({rule_span_sql(CORPUS_LINES_SQL, "file_path, line_no", "text", "SELECT rule_id, category, pattern FROM span_rules")})
+"""

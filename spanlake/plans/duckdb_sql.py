@@ -35,3 +35,28 @@ FROM (
 )
 WHERE m IS NOT NULL
 """
+
+
+def rule_span_sql(source_sql: str, key: str, text: str, rules_sql: str) -> str:
+    """Rows (keys, rule_id, category, span_begin, span_end): every rule's matches in every text.
+
+    ``rules_sql`` yields rule_id, category and pattern; each rule scans each
+    text on its own, and offsets are summed per (text, rule).
+    """
+    return f"""
+SELECT a.{key.replace(', ', ', a.')}, s.rule_id, s.category, s.span_begin, s.span_end
+FROM ({source_sql}) a,
+LATERAL (
+  SELECT rule_id, category, CAST(e - length(m) AS INTEGER) AS span_begin, CAST(e AS INTEGER) AS span_end FROM (
+    SELECT rule_id, category, i, m,
+           1 + sum(length(g) + coalesce(length(m), 0)) OVER (PARTITION BY rule_id ORDER BY i) AS e
+    FROM (
+      SELECT rule_id, category, unnest(regexp_extract_all(a.{text}, pattern)) AS m,
+             unnest(string_split_regex(a.{text}, pattern)) AS g,
+             unnest(range(len(string_split_regex(a.{text}, pattern)))) AS i
+      FROM ({rules_sql})
+    )
+  ) WHERE m IS NOT NULL
+) s
+WHERE a.{text} IS NOT NULL
+"""

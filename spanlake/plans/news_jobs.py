@@ -16,7 +16,7 @@ from spanlake.functions.patterns import SENTENCE_PATTERN, SENTIMENT_TOKEN_PATTER
 from spanlake.functions.spans import covered_text, match_count, match_texts, span_array
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, terms, topk, upsert
-from spanlake.plans.duckdb_sql import JSON_SPACE, TRAILING_SPACE, span_sql
+from spanlake.plans.duckdb_sql import JSON_SPACE, TRAILING_SPACE, rule_span_sql, span_sql
 from spanlake.sources import corpus, news
 from spanlake.sources.rules import read_lexicon, read_rules, read_terms
 
@@ -500,29 +500,12 @@ SENTENCE_SPANS_SQL = f"""
 SELECT doc_id, span_begin, span_end FROM ({span_sql(_ARTICLES_SQL, "doc_id", "content", SENTENCE_PATTERN, trim=True)})
 """
 
-_ENTITY_RULES_SQL = "SELECT category, pattern FROM span_rules WHERE category <> 'TRIGRAM'"
-
-
-def _entity_spans_sql() -> str:
-    """One span statement per rule category, combined; the rules are the table's rows."""
-    return f"""
-SELECT DISTINCT a.doc_id, s.span_begin, s.span_end, s.category
-FROM ({_ARTICLES_SQL}) a,
-LATERAL (
-  SELECT category, CAST(e - length(m) AS INTEGER) AS span_begin, CAST(e AS INTEGER) AS span_end FROM (
-    SELECT category, i, m, 1 + sum(length(g) + coalesce(length(m), 0)) OVER (PARTITION BY category ORDER BY i) AS e
-    FROM (
-      SELECT category, unnest(regexp_extract_all(a.content, pattern)) AS m,
-             unnest(string_split_regex(a.content, pattern)) AS g,
-             unnest(range(len(string_split_regex(a.content, pattern)))) AS i
-      FROM ({_ENTITY_RULES_SQL})
-    )
-  ) WHERE m IS NOT NULL
-) s
-"""
-
+ENTITY_RULES_SQL = "SELECT rule_id, category, pattern FROM span_rules WHERE category <> 'TRIGRAM'"
 
-ENTITY_SPANS_SQL = _entity_spans_sql()
+ENTITY_SPANS_SQL = f"""
+SELECT DISTINCT doc_id, span_begin, span_end, category
+FROM ({rule_span_sql(_ARTICLES_SQL, "doc_id", "content", ENTITY_RULES_SQL)})
+"""
 
 NEWS_MENTIONS_BY_SOURCE_SQL = f"""
 SELECT a.source, t.term_id, CAST(count(DISTINCT a.doc_id) AS BIGINT) AS articles
@@ -553,3 +536,66 @@ SELECT doc_id, CAST(count(*) AS BIGINT) AS sentences, avg(sentiment_value) AS me
        CAST(min(sentiment_value) AS INTEGER) AS min_value, CAST(max(sentiment_value) AS INTEGER) AS max_value
 FROM ({SENTIMENT_SPANS_SQL}) GROUP BY doc_id
 """
+
+_ARTICLE_TEXTS_SQL = f"""
+SELECT CAST(id AS BIGINT) AS doc_id, source, t ->> '$.content' AS content,
+       CASE WHEN json_type(t) = 'OBJECT' AND json_type(t, '$.published') = 'VARCHAR'
+             AND regexp_matches(t ->> '$.published', '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z$')
+            THEN CAST(strptime(t ->> '$.published', '%Y-%m-%dT%H:%M:%SZ') AS DATE) END AS day
+FROM ({_CLASSIFIED_SQL})
+WHERE line_class IN ('string', 'number', 'boolean', 'null') AND (t ->> '$.content') IS NOT NULL
+"""
+
+ENTITY_COUNTS_BY_SOURCE_SQL = f"""
+SELECT a.source, e.category, CAST(count(*) AS BIGINT) AS mentions, CAST(count(DISTINCT e.doc_id) AS BIGINT) AS articles
+FROM ({ENTITY_SPANS_SQL}) e JOIN ({_ARTICLES_SQL}) a USING (doc_id) GROUP BY 1, 2
+"""
+
+TOP_ENTITIES_SQL = f"""
+SELECT category, CAST(rank AS INTEGER) AS rank, entity, mentions FROM (
+  SELECT category, entity, mentions, row_number() OVER (PARTITION BY category ORDER BY mentions DESC, entity) AS rank
+  FROM (SELECT e.category, substring(a.content, e.span_begin, e.span_end - e.span_begin) AS entity, CAST(count(*) AS BIGINT) AS mentions
+        FROM ({ENTITY_SPANS_SQL}) e JOIN ({_ARTICLES_SQL}) a USING (doc_id) GROUP BY 1, 2))
+WHERE rank <= 20
+"""
+
+_NUMBERED_SENTENCES_SQL = f"""
+SELECT doc_id, span_begin, span_end, row_number() OVER (PARTITION BY doc_id ORDER BY span_begin) AS sentence_no
+FROM ({SENTENCE_SPANS_SQL})
+"""
+
+ENTITY_SENTENCES_SQL = f"""
+SELECT e.doc_id, e.category, e.span_begin, e.span_end, CAST(s.sentence_no AS INTEGER) AS sentence_no
+FROM ({ENTITY_SPANS_SQL}) e LEFT JOIN ({_NUMBERED_SENTENCES_SQL}) s
+  ON s.doc_id = e.doc_id AND s.span_begin <= e.span_begin AND e.span_end <= s.span_end
+"""
+
+OVERLAPPING_ENTITY_SPANS_SQL = f"""
+WITH e AS ({ENTITY_SPANS_SQL})
+SELECT a.doc_id, a.category AS category_a, a.span_begin AS begin_a, a.span_end AS end_a,
+       b.category AS category_b, b.span_begin AS begin_b, b.span_end AS end_b
+FROM e a JOIN e b ON a.doc_id = b.doc_id AND a.category < b.category
+  AND a.span_begin < b.span_end AND b.span_begin < a.span_end
+"""
+
+TRIGRAM_ENTITY_CONTAINMENT_SQL = f"""
+SELECT t.doc_id, t.span_begin AS trigram_begin, t.span_end AS trigram_end, e.category,
+       e.span_begin AS entity_begin, e.span_end AS entity_end
+FROM ({span_sql(_ARTICLES_SQL, "doc_id", "content", TRIGRAM_PATTERN)}) t JOIN ({ENTITY_SPANS_SQL}) e
+  ON t.doc_id = e.doc_id AND t.span_begin <= e.span_begin AND e.span_end <= t.span_end
+"""
+
+MOST_NEGATIVE_SENTENCES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY s.sentiment_value, s.doc_id, s.span_begin) AS INTEGER) AS rank,
+       s.doc_id, s.span_begin, s.span_end, s.sentiment_value,
+       substring(a.content, s.span_begin, s.span_end - s.span_begin) AS sentence
+FROM ({SENTIMENT_SPANS_SQL}) s JOIN ({_ARTICLES_SQL}) a USING (doc_id)
+ORDER BY s.sentiment_value, s.doc_id, s.span_begin LIMIT 20
+"""
+
+SENTIMENT_BY_SOURCE_DAY_SQL = f"""
+SELECT a.source, a.day, CAST(count(DISTINCT s.doc_id) AS BIGINT) AS articles, CAST(count(*) AS BIGINT) AS sentences,
+       avg(s.sentiment_value) AS mean_value
+FROM ({SENTIMENT_SPANS_SQL}) s JOIN ({_ARTICLE_TEXTS_SQL}) a USING (doc_id)
+WHERE a.day IS NOT NULL GROUP BY 1, 2
+"""

@@ -15,7 +15,7 @@ from spanlake.functions.patterns import SENTENCE_PATTERN, TRIGRAM_PATTERN, WHITE
 from spanlake.functions.spans import match_count, match_texts
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, split, terms
-from spanlake.plans.duckdb_sql import span_sql
+from spanlake.plans.duckdb_sql import rule_span_sql, span_sql
 from spanlake.sources import wiki
 from spanlake.sources.rules import read_rules, read_terms
 
@@ -309,3 +309,27 @@ SPLIT_AGREEMENT_SQL = _agreement_sql(TRIGRAM_PATTERN)
 SPLIT_AGREEMENT_WHITESPACE_PATTERN_SQL = f"""
 SELECT * FROM ({_agreement_sql(WHITESPACE_TRIGRAM_PATTERN)}) WHERE lost + gained > 0
 """
+
+_WIKI_ENTITIES_SQL = f"""
+SELECT id, count(*) AS n FROM (
+  SELECT DISTINCT id, category, span_begin, span_end
+  FROM ({rule_span_sql(WIKI_DUMP_INGEST_SQL, "id", "text", "SELECT rule_id, category, pattern FROM span_rules WHERE category <> 'TRIGRAM'")}))
+GROUP BY id
+"""
+
+WIKI_ARTICLE_STATS_SQL = f"""
+SELECT a.id, CAST(length(a.text) AS INTEGER) AS chars,
+       CAST((SELECT count(*) FROM ({span_sql(WIKI_DUMP_INGEST_SQL, "id", "text", SENTENCE_PATTERN, trim=True)}) s WHERE s.id = a.id) AS BIGINT) AS sentences,
+       CAST(len(regexp_extract_all(a.text, '{TRIGRAM_PATTERN}')) AS BIGINT) AS trigrams,
+       CAST(coalesce(e.n, 0) AS BIGINT) AS entities
+FROM ({WIKI_DUMP_INGEST_SQL}) a LEFT JOIN ({_WIKI_ENTITIES_SQL}) e USING (id)
+"""
+
+SPLIT_DISAGREEMENT_SPANS_SQL = f"""
+WITH w AS (SELECT id, span_begin, span_end FROM ({span_sql(WIKI_DUMP_INGEST_SQL, "id", "text", WHITESPACE_TRIGRAM_PATTERN)})),
+s AS (SELECT id, CAST(span_begin + sentence_begin - 1 AS INTEGER) AS span_begin, CAST(span_end + sentence_begin - 1 AS INTEGER) AS span_end
+      FROM ({span_sql(SPLIT_CORPUS_SQL, "id, sentence_no, sentence_begin", "text", WHITESPACE_TRIGRAM_PATTERN)}))
+SELECT *, 'whole' AS side FROM (SELECT * FROM w EXCEPT SELECT * FROM s)
+UNION ALL
+SELECT *, 'split' AS side FROM (SELECT * FROM s EXCEPT SELECT * FROM w)
+"""

@@ -10,13 +10,15 @@ from tests.conftest import rows
 
 CHECKED = {
     corpus_jobs: "scan_text_lines scan_corpus_variant number_corpus_lines corpus_line_count trigram_spans "
-    "span_preview trigram_experiment variant_count_comparison corpus_csv_parse",
+    "span_preview trigram_experiment variant_count_comparison corpus_csv_parse rule_spans_over_corpus",
     wiki_jobs: "wiki_line_validation wiki_dump_ingest article_trigram_counts trigram_frequencies "
     "articles_mentioning_term term_mention_ranking term_article_index term_cooccurrence duplicate_wiki_pages "
-    "split_corpus split_then_extract sentence_trigram_counts split_agreement split_agreement_whitespace_pattern",
+    "split_corpus split_then_extract sentence_trigram_counts split_agreement split_agreement_whitespace_pattern "
+    "wiki_article_stats split_disagreement_spans",
     news_jobs: "news_jsonl_ingest news_line_classification news_redelivery_report news_trigram_counts_by_source "
     "top_trigrams distinct_trigram_count sentence_spans entity_spans news_mentions_by_source sentiment_spans "
-    "document_sentiment_summary",
+    "document_sentiment_summary entity_counts_by_source top_entities entity_sentences overlapping_entity_spans "
+    "trigram_entity_containment most_negative_sentences sentiment_by_source_day",
 }
 CASES = [(module, name) for module, names in CHECKED.items() for name in names.split()]
 

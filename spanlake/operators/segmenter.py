@@ -124,9 +124,15 @@ class SentenceModel:
         return z > math.log(self.threshold / (1.0 - self.threshold))
 
 
-def train(examples: DataFrame, reg_param: float = 0.0) -> SentenceModel:
-    """Fit the boundary classifier on labelled candidates (a distributed Spark ML job)."""
-    fitted = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100).fit(examples)
+def train(examples: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> SentenceModel:
+    """Fit the boundary classifier on labelled candidates (a distributed Spark ML job).
+
+    The candidates are nearly separable; a small L2 penalty keeps the weights
+    finite and lets the optimiser stop after a few dozen iterations.
+    """
+    fitted = LogisticRegression(
+        featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter
+    ).fit(examples)
     return SentenceModel(tuple(float(w) for w in fitted.coefficients.toArray()), float(fitted.intercept))
 
 

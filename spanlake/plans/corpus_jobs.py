@@ -93,6 +93,19 @@ def trigram_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.groupBy("test", "split").agg(F.sum("n").cast("bigint").alias("span_count"))
 
 
+def span_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: trigram matches over every corpus line, repeated matches counted each time."""
+    return extract.total_span_count(corpus.cut_lines(_files(spark, data_dir)), "text", TRIGRAM_PATTERN)
+
+
+def corpus_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the number of input lines over all corpus files (no line is materialised)."""
+    files = _files(spark, data_dir)
+    return files.agg(
+        F.coalesce(F.sum(F.size(corpus.line_array(F.col("content")))), F.lit(0)).cast("bigint").alias("line_count")
+    )
+
+
 def variant_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole against pre-split trigram counts per dataset, and their difference."""
     counts = trigram_experiment(spark, data_dir)
@@ -219,3 +232,11 @@ RULE_SPANS_OVER_CORPUS_SQL = f"""
 SELECT file_path, line_no, rule_id, span_begin, span_end
 FROM ({rule_span_sql(CORPUS_LINES_SQL, "file_path, line_no", "text", "SELECT rule_id, category, pattern FROM span_rules")})
 """
+
+SPAN_COUNT_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS span_count FROM ({TRIGRAM_SPANS_SQL})
+"""
+
+CORPUS_COUNT_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS line_count FROM ({CORPUS_LINES_SQL})
+"""

@@ -10,7 +10,8 @@ from tests.conftest import rows
 
 CHECKED = {
     corpus_jobs: "scan_text_lines scan_corpus_variant number_corpus_lines corpus_line_count trigram_spans "
-    "span_preview trigram_experiment variant_count_comparison corpus_csv_parse rule_spans_over_corpus",
+    "span_preview trigram_experiment variant_count_comparison corpus_csv_parse rule_spans_over_corpus "
+    "span_count corpus_count",
     wiki_jobs: "wiki_line_validation wiki_dump_ingest article_trigram_counts trigram_frequencies "
     "articles_mentioning_term term_mention_ranking term_article_index term_cooccurrence duplicate_wiki_pages "
     "split_corpus split_then_extract sentence_trigram_counts split_agreement split_agreement_whitespace_pattern "

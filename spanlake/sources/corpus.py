@@ -97,6 +97,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("text string").text(path)
 
 
+def read_text_variant(spark: SparkSession, root: str, test: str, split: str) -> DataFrame:
+    """Lines of one dataset and variant from plain text files laid out as ``test=<t>/split=<s>/``.
+
+    The folder names become partition columns, so the filter prunes whole
+    folders before any file is opened.  Columns: text, test, split.
+    """
+    lines = spark.read.text(root)
+    return lines.where((F.col("test") == F.lit(test)) & (F.col("split") == F.lit(split))).select(
+        F.col("value").alias("text"), "test", "split"
+    )
+
+
 # A whole-variant record: digits, a comma, then one double-quoted field to the end of the line.
 _RECORD_HEAD = r"^([0-9]+),\""
 # A split-variant piece: article digits, piece digits, then the quoted field.

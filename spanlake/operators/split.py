@@ -10,7 +10,6 @@ compares the two span arrays there, so it needs no join or shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

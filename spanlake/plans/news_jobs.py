@@ -20,7 +20,6 @@ from spanlake.plans.duckdb_sql import JSON_SPACE, TRAILING_SPACE, rule_span_sql,
 from spanlake.sources import corpus, news
 from spanlake.sources.rules import read_lexicon, read_rules, read_terms
 
-CONTACT_CATEGORIES = ("EMAIL", "PHONE", "IP")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

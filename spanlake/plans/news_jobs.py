@@ -237,66 +237,47 @@ def entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of overlapping entity spans of different categories within one article.
 
-    Pairs are found inside each article's entity array, so no self-join shuffle is needed.
+    Pairs are found inside each article's row by a sweep over its sorted
+    entities, so there is no self-join and no comparison of every pair.
     """
+    from spanlake.functions.intervals import overlap_pairs_of
+
     articles = _articles(spark, data_dir)
     ents = articles.select("doc_id", ann.entity_array(F.col("content"), _entity_rules(spark, data_dir)).alias("e"))
-    pairs = ents.select(
-        "doc_id",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "e",
-                    lambda a: F.transform(
-                        F.filter(
-                            "e",
-                            lambda b: (a["category"] < b["category"])
-                            & (a["location"]["begin"] < b["location"]["end"])
-                            & (b["location"]["begin"] < a["location"]["end"]),
-                        ),
-                        lambda b: F.struct(a.alias("a"), b.alias("b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
+    pairs = ents.select("doc_id", F.explode(overlap_pairs_of("e")).alias("p"))
     return pairs.select(
         "doc_id",
         F.col("p.a.category").alias("category_a"),
-        F.col("p.a.location.begin").alias("begin_a"),
-        F.col("p.a.location.end").alias("end_a"),
+        F.col("p.a.begin").alias("begin_a"),
+        F.col("p.a.end").alias("end_a"),
         F.col("p.b.category").alias("category_b"),
-        F.col("p.b.location.begin").alias("begin_b"),
-        F.col("p.b.location.end").alias("end_b"),
+        F.col("p.b.begin").alias("begin_b"),
+        F.col("p.b.end").alias("end_b"),
     )
 
 
 def trigram_entity_containment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trigram spans that fully contain an entity span of the same article."""
+    """Trigram spans that fully contain an entity span of the same article.
+
+    Trigram matches are disjoint and sorted, so each entity's only possible
+    container is found by binary search inside the article's row.
+    """
+    from spanlake.functions.intervals import contained_entities_of
+
     articles = _articles(spark, data_dir)
     both = articles.select(
         "doc_id",
         span_array(F.col("content"), TRIGRAM_PATTERN).alias("t"),
         ann.entity_array(F.col("content"), _entity_rules(spark, data_dir)).alias("e"),
     )
-    per_entity = both.select("doc_id", "t", F.explode("e").alias("ent"))
-    hits = per_entity.select(
-        "doc_id",
-        "ent",
-        F.explode(
-            F.filter(
-                "t",
-                lambda t: (t["begin"] <= F.col("ent.location.begin")) & (F.col("ent.location.end") <= t["end"]),
-            )
-        ).alias("tri"),
-    )
+    hits = both.select("doc_id", F.explode(contained_entities_of("t", "e")).alias("h"))
     return hits.select(
         "doc_id",
-        F.col("tri.begin").alias("trigram_begin"),
-        F.col("tri.end").alias("trigram_end"),
-        F.col("ent.category").alias("category"),
-        F.col("ent.location.begin").alias("entity_begin"),
-        F.col("ent.location.end").alias("entity_end"),
+        F.col("h.trigram_begin").alias("trigram_begin"),
+        F.col("h.trigram_end").alias("trigram_end"),
+        F.col("h.entity.category").alias("category"),
+        F.col("h.entity.begin").alias("entity_begin"),
+        F.col("h.entity.end").alias("entity_end"),
     )
 
 

@@ -98,3 +98,24 @@ def test_required_characters_only_skip_texts_that_cannot_match():
     assert required_characters(r"(?i)abc") == ()
     assert find_spans("write to ADA@X.ORG", r"(?i)ada@x\.org") == [(10, 19)]
     assert find_spans("no at sign " + "x" * 5000, r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+") == []
+
+
+def test_interval_helpers_match_all_pairs():
+    import random
+
+    from spanlake.functions.intervals import containing, overlapping_pairs
+
+    rng = random.Random(5)
+    for _ in range(200):
+        ents = sorted({(b, b + rng.randint(1, 6), rng.choice("ABC")) for b in (rng.randint(1, 30) for _ in range(8))})
+        brute = sorted(
+            ((c1, b1, e1), (c2, b2, e2)) for b1, e1, c1 in ents for b2, e2, c2 in ents if c1 < c2 and b1 < e2 and b2 < e1
+        )
+        assert sorted(overlapping_pairs(ents)) == brute
+        tri, pos = [], 1
+        while pos < 40:
+            length = rng.randint(1, 8)
+            tri.append((pos, pos + length))
+            pos += length + rng.randint(0, 3)
+        expected = sorted((t, (c, b, e)) for t in tri for b, e, c in ents if t[0] <= b and e <= t[1])
+        assert sorted(containing(tri, ents)) == expected

@@ -91,3 +91,23 @@ def contained_entities_of(trigrams: pa.Array, entities: pa.Array) -> pa.Array:
         rows,
         type=pa.list_(pa.struct([("trigram_begin", pa.int32()), ("trigram_end", pa.int32()), ("entity", _ENTITY_ARROW)])),
     )
+
+
+def containing_numbers(spans, entities):
+    """For each entity, the 1-based number of the disjoint sorted span covering it, or None."""
+    starts = [b for b, _ in spans]
+    out = []
+    for begin, end, _ in entities:
+        k = bisect_right(starts, begin) - 1
+        out.append(k + 1 if k >= 0 and spans[k][1] >= end else None)
+    return out
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def sentence_numbers_of(sentences: pa.Array, entities: pa.Array) -> pa.Array:
+    """Per row: for each entity of the array, in order, the number of its containing sentence."""
+    rows = []
+    for spans, value in zip(sentences.to_pylist(), entities.to_pylist()):
+        sent = [(s["begin"], s["end"]) for s in spans or []]
+        rows.append(containing_numbers(sent, _entity_tuples(value)))
+    return pa.array(rows, type=pa.list_(pa.int32()))

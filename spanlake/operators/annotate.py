@@ -169,13 +169,3 @@ def annotate(
         sentiment_array(text, weights).alias("sentiments"),
     )
     return scored.select(*keys, locations(F.col("sentiments")).alias("sentences"), "entities", "sentiments")
-
-
-def containing_sentence_no(entity: Column, sentences: Column) -> Column:
-    """1-based number of the sentence that contains an entity's span, or null."""
-    numbered = F.transform(sentences, lambda s, i: F.struct(s.alias("s"), (i + 1).alias("no")))
-    hits = F.filter(
-        numbered,
-        lambda x: (x["s"]["begin"] <= entity["location"]["begin"]) & (entity["location"]["end"] <= x["s"]["end"]),
-    )
-    return F.when(F.size(hits) > 0, F.element_at(hits, 1)["no"]).cast("int")

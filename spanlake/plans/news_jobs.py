@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.functions.intervals import contained_entities_of, overlap_pairs_of, sentence_numbers_of
 from spanlake.functions.patterns import SENTENCE_PATTERN, SENTIMENT_TOKEN_PATTERN, TRIGRAM_PATTERN
 from spanlake.functions.spans import covered_text, match_count, match_texts, span_array
 from spanlake.operators import annotate as ann
@@ -197,15 +198,13 @@ def _placed_entities(spark: SparkSession, data_dir: str, categories=None) -> Dat
         ann.entity_array(F.col("content"), rules).alias("entities"),
     )
     with_values = base.withColumn("sentences", ann.locations(F.col("sentiments")))
-    placed = with_values.select(
+    numbered = with_values.withColumn("_nos", sentence_numbers_of("sentences", "entities"))
+    placed = numbered.select(
         "doc_id",
         "content",
         "sentiments",
         F.explode(
-            F.transform(
-                "entities",
-                lambda e: F.struct(e.alias("e"), ann.containing_sentence_no(e, F.col("sentences")).alias("no")),
-            )
+            F.arrays_zip(F.col("entities").alias("e"), F.col("_nos").alias("no"))
         ).alias("p"),
     )
     return placed.select(
@@ -213,7 +212,7 @@ def _placed_entities(spark: SparkSession, data_dir: str, categories=None) -> Dat
         F.col("p.e.category").alias("category"),
         F.col("p.e.location.begin").alias("span_begin"),
         F.col("p.e.location.end").alias("span_end"),
-        F.col("p.no").alias("sentence_no"),
+        F.col("p.no").cast("int").alias("sentence_no"),
         F.when(F.col("p.no").isNotNull(), F.element_at("sentiments", F.col("p.no"))["sentiment_value"]).alias(
             "sentence_value"
         ),
@@ -240,8 +239,6 @@ def overlapping_entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     Pairs are found inside each article's row by a sweep over its sorted
     entities, so there is no self-join and no comparison of every pair.
     """
-    from spanlake.functions.intervals import overlap_pairs_of
-
     articles = _articles(spark, data_dir)
     ents = articles.select("doc_id", ann.entity_array(F.col("content"), _entity_rules(spark, data_dir)).alias("e"))
     pairs = ents.select("doc_id", F.explode(overlap_pairs_of("e")).alias("p"))
@@ -262,8 +259,6 @@ def trigram_entity_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     Trigram matches are disjoint and sorted, so each entity's only possible
     container is found by binary search inside the article's row.
     """
-    from spanlake.functions.intervals import contained_entities_of
-
     articles = _articles(spark, data_dir)
     both = articles.select(
         "doc_id",

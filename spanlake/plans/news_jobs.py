@@ -282,7 +282,7 @@ def _sentence_values(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = articles.select(
         "doc_id",
         "source",
-        "published",
+        "published_day",
         "content",
         ann.sentiment_array(F.col("content"), _weights(spark, data_dir)).alias("s"),
     )
@@ -318,10 +318,10 @@ def most_negative_sentences(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 def sentiment_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentence value per outlet and UTC publication day."""
-    scored = _sentence_values(spark, data_dir).where(F.col("published").isNotNull() & (F.size("s") > 0))
+    scored = _sentence_values(spark, data_dir).where(F.col("published_day").isNotNull() & (F.size("s") > 0))
     per_article = scored.select(
         "source",
-        F.to_date("published").alias("day"),
+        F.col("published_day").alias("day"),
         F.size("s").alias("n"),
         F.aggregate(F.transform("s", lambda x: x["sentiment_value"]), F.lit(0).cast("bigint"), lambda a, v: a + v).alias("total"),
     )

@@ -61,14 +61,20 @@ def _json_type(variant: Column) -> Column:
     )
 
 
-def published_at(json_value: Column) -> Column:
-    """The top-level ``published`` string as a UTC timestamp, when it has the ISO form."""
+def _published_text(json_value: Column) -> Column:
     raw = F.try_variant_get(json_value, "$.published", "string")
     is_string = F.schema_of_variant(F.try_variant_get(json_value, "$.published", "variant")) == "STRING"
-    return F.when(
-        is_string & F.regexp_like(raw, F.lit(_ISO_UTC)),
-        F.try_to_timestamp(raw, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
-    )
+    return F.when(is_string & F.regexp_like(raw, F.lit(_ISO_UTC)), raw)
+
+
+def published_at(json_value: Column) -> Column:
+    """The top-level ``published`` instant, when it is ISO text in UTC (``Z`` read as the offset)."""
+    return F.try_to_timestamp(_published_text(json_value), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+
+
+def published_day(json_value: Column) -> Column:
+    """The UTC calendar day of ``published``, whatever the session time zone."""
+    return F.to_date(F.substring(_published_text(json_value), 1, 10))
 
 
 def json_id(json_value: Column) -> Column:
@@ -79,7 +85,7 @@ def json_id(json_value: Column) -> Column:
 
 
 def with_line_class(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``line_class``, ``content``, ``published``, ``json_id`` and ``is_object``.
+    """Add ``line_class``, ``content``, ``published``, ``published_day``, ``json_id`` and ``is_object``.
 
     The line is parsed once into a variant; every field is read from that
     variant in a second projection, and the variant itself is not kept.
@@ -111,6 +117,7 @@ def with_line_class(lines: DataFrame, line_col: str = "line") -> DataFrame:
         line_class.alias("line_class"),
         F.when(line_class.isin(*ARTICLE_CLASSES), F.try_variant_get(variant, "$.content", "string")).alias("content"),
         F.when(is_object, published_at(variant)).alias("published"),
+        F.when(is_object, published_day(variant)).alias("published_day"),
         F.when(is_object, json_id(variant)).alias("json_id"),
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
     )
@@ -155,7 +162,8 @@ def ingest_news(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def news_articles(lines: DataFrame) -> DataFrame:
     """Articles with non-null content, for text jobs.
 
-    Columns: doc_id, file_path, line_no, source, arrived_at, content, published.
+    Columns: doc_id, file_path, line_no, source, arrived_at, content, published
+    (an instant) and published_day (its UTC date).
     Versions that share a JSON id are separate articles.
     """
     numbered = numbered_lines(lines)
@@ -169,6 +177,7 @@ def news_articles(lines: DataFrame) -> DataFrame:
         "arrived_at",
         "content",
         "published",
+        "published_day",
     )
 
 

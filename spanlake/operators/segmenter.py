@@ -186,3 +186,15 @@ def boundary_scores(examples: DataFrame, model: SentenceModel) -> dict[str, floa
     recall = counts.tp / max(counts.tp + counts.fn, 1)
     f1 = 2 * precision * recall / max(precision + recall, 1e-12)
     return {"precision": precision, "recall": recall, "f1": f1}
+
+
+def evaluate(examples: DataFrame, test_fraction: float = 0.2, seed: int = 17) -> dict[str, float]:
+    """Train on a random share of the candidates and score boundary decisions on the rest."""
+    train_part, test_part = examples.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    train_part, test_part = train_part.cache(), test_part.cache()
+    model = train(train_part)
+    scores = boundary_scores(test_part, model)
+    scores.update(train_candidates=float(train_part.count()), test_candidates=float(test_part.count()))
+    train_part.unpersist()
+    test_part.unpersist()
+    return scores

@@ -106,6 +106,22 @@ def corpus_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_model_evaluation(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    """One row: held-out precision, recall and F1 of the trained sentence boundary model.
+
+    The labelled candidates of every consistently pre-split article are split
+    at random into training (80 %) and held-out (20 %) parts.
+    """
+    from spanlake.operators import segmenter
+
+    examples = segmenter.training_examples(_files(spark, data_dir))
+    scores = segmenter.evaluate(examples, seed=seed)
+    return spark.createDataFrame(
+        [(int(scores["train_candidates"]), int(scores["test_candidates"]), scores["precision"], scores["recall"], scores["f1"])],
+        "train_candidates bigint, test_candidates bigint, precision double, recall double, f1 double",
+    )
+
+
 def variant_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole against pre-split trigram counts per dataset, and their difference."""
     counts = trigram_experiment(spark, data_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.intervals import contained_entities_of, overlap_pairs_of, sentence_numbers_of
 from spanlake.functions.patterns import SENTENCE_PATTERN, SENTIMENT_TOKEN_PATTERN, TRIGRAM_PATTERN
-from spanlake.functions.spans import covered_text, match_count, match_texts, span_array
+from spanlake.functions.spans import covered_text, entity_struct_function, match_count, match_texts, span_array
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, terms, topk, upsert
 from spanlake.plans.duckdb_sql import JSON_SPACE, TRAILING_SPACE, rule_span_sql, span_sql
@@ -134,8 +134,6 @@ def sql_entity_structs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_entity_function(spark: SparkSession, rules, name: str = "NER") -> None:
     """Register ``name(text)`` returning the text's entity structs (location, category)."""
-    from spanlake.functions.spans import entity_struct_function
-
     spark.udf.register(name, entity_struct_function(rules))
 
 

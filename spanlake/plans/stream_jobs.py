@@ -10,7 +10,6 @@ same ``output_root`` resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spanlake.operators.upsert import scratch_table_path
 from spanlake.sources.rules import read_rules, read_terms
@@ -67,6 +66,4 @@ def late_news_windowed_counts(
     ns.start_windowed_counts(
         _stream(spark, data_dir), root, f"{root}/_checkpoint", allowed_delay=allowed_delay
     ).awaitTermination()
-    return ns.windowed_counts(spark, root).select("source", "window_start", "window_end", "articles").orderBy(
-        "source", F.col("window_start")
-    )
+    return ns.windowed_counts(spark, root).select("source", "window_start", "window_end", "articles")

@@ -119,3 +119,16 @@ def test_interval_helpers_match_all_pairs():
             pos += length + rng.randint(0, 3)
         expected = sorted((t, (c, b, e)) for t in tri for b, e, c in ents if t[0] <= b and e <= t[1])
         assert sorted(containing(tri, ents)) == expected
+
+
+def test_entity_and_sentiment_examples(spark):
+    from spanlake.functions.sentiment import scored_sentences
+    from spanlake.operators import annotate
+
+    rules = [(1, "EMAIL", r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"), (2, "IP", r"\d{1,3}(?:\.\d{1,3}){3}"), (4, "NAME", r"[A-Z][a-z]+ [A-Z][a-z]+")]
+    df = spark.createDataFrame([(1, "Ada Lovelace wrote to a@b.com from 10.0.0.1")], "id long, text string")
+    got = sorted((r.category, r.span_begin, r.span_end) for r in annotate.entity_rows(df, "text", ["id"], rules).collect())
+    assert got == [("EMAIL", 23, 30), ("IP", 36, 44), ("NAME", 1, 13)]
+    weights = {"best": 1, "trash": -1, "stupid": -1}
+    assert scored_sentences("The best. Stupid trash! A box.", weights) == [(1, 10, 3), (11, 24, 0), (25, 31, 2)]
+    assert scored_sentences("THE BEST. STUPID TRASH! A BOX.", weights) == [(1, 10, 3), (11, 24, 0), (25, 31, 2)]

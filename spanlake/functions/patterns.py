@@ -14,6 +14,9 @@ SENTENCE_PATTERN = r"\S[^\n]*?(?:[.!?] |\n|\z)"
 # Lower-case ASCII letter runs are the tokens that sentiment lexicons are matched against.
 SENTIMENT_TOKEN_PATTERN = r"[a-z]+"
 
+# An e-mail address with its local part and domain as named groups.
+EMAIL_PARTS_PATTERN = r"(?<local>[\w.+-]+)@(?<domain>[\w-]+(?:\.[\w-]+)+)"
+
 # Sentiment labels for the values 0 to 4.
 SENTIMENT_LABELS = ("very negative", "negative", "neutral", "positive", "very positive")
 

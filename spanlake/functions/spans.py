@@ -52,9 +52,17 @@ class EmptyMatchError(ValueError):
     """Raised when a pattern matches the empty string, which has no useful span."""
 
 
+_JAVA_NAMED_GROUP = re.compile(r"(?<!\\)\(\?<([A-Za-z][A-Za-z0-9]*)>")
+
+
 def python_pattern(pattern: str) -> str:
-    """Translate the few Java spellings that Python's ``re`` writes differently."""
-    return _JAVA_END_OF_INPUT.sub(lambda m: m.group(1) + r"\Z", pattern)
+    r"""Translate the few Java spellings that Python's ``re`` writes differently.
+
+    ``\z`` (end of input) becomes ``\Z`` and named groups ``(?<name>...)``
+    become ``(?P<name>...)``; look-behinds ``(?<=`` and ``(?<!`` are untouched.
+    """
+    translated = _JAVA_END_OF_INPUT.sub(lambda m: m.group(1) + r"\Z", pattern)
+    return _JAVA_NAMED_GROUP.sub(r"(?P<\1>", translated)
 
 
 @functools.lru_cache(maxsize=512)
@@ -333,3 +341,51 @@ def split_span_function(pattern: str, sentence_pattern: str):
         return _span_list_array(col.to_pylist(), lambda s: split_spans(s, pattern, sentence_pattern))
 
     return split_spans_of
+
+
+GROUP_SPAN_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("match_no", T.IntegerType()),
+            T.StructField("group", T.StringType()),
+            T.StructField("begin", T.IntegerType()),
+            T.StructField("end", T.IntegerType()),
+        ]
+    )
+)
+def group_spans(text: str, pattern: str):
+    """(match_no, group, begin, end) for every capture group of every match.
+
+    Named groups keep their names; unnamed ones are numbered.  Groups that take
+    no part in a match give no row, and a group matching empty text gives an
+    empty span.
+    """
+    rx = compile_pattern(pattern)
+    names = {index: name for name, index in rx.groupindex.items()}
+    out = []
+    for no, m in enumerate(rx.finditer(text), start=1):
+        if m.end() == m.start():
+            raise EmptyMatchError(f"pattern {pattern!r} matched the empty string")
+        for g in range(1, rx.groups + 1):
+            b, e = m.span(g)
+            if b >= 0:
+                out.append((no, names.get(g, str(g)), b + 1, e + 1))
+    return out
+
+
+def group_span_function(pattern: str):
+    """Arrow column function: :func:`group_spans` of every text."""
+    check_pattern(pattern)
+
+    @F.arrow_udf(GROUP_SPAN_TYPE)
+    def group_spans_of(col: pa.Array) -> pa.Array:
+        rows = []
+        for text in col.to_pylist():
+            rows.append(None if text is None else [
+                {"match_no": n, "group": g, "begin": b, "end": e} for n, g, b, e in group_spans(text, pattern)
+            ])
+        return pa.array(rows, type=pa.list_(pa.struct([
+            ("match_no", pa.int32()), ("group", pa.string()), ("begin", pa.int32()), ("end", pa.int32())
+        ])))
+
+    return group_spans_of

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.patterns import TRIGRAM_PATTERN
 from spanlake.functions.spans import (
+    group_span_function,
     match_count,
     match_texts,
     rule_span_array,
@@ -107,6 +108,18 @@ def rule_span_rows(
     )
 
 
+def group_span_rows(df: DataFrame, text_col: str, keys: Sequence[str], pattern: str) -> DataFrame:
+    """One row per (match, capture group): keys, match_no, group, span_begin, span_end."""
+    arr = group_span_function(pattern)(F.col(text_col))
+    return df.select(*keys, F.explode(arr).alias("_g")).select(
+        *keys,
+        F.col("_g.match_no").alias("match_no"),
+        F.col("_g.group").alias("group"),
+        F.col("_g.begin").alias("span_begin"),
+        F.col("_g.end").alias("span_end"),
+    )
+
+
 def register_span_function(spark: SparkSession, name: str = "RGX", pattern: str = TRIGRAM_PATTERN) -> None:
     """Make ``name(text)`` available in SQL, returning the text's ordered span list.
 

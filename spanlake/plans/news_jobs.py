@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.functions.intervals import contained_entities_of, overlap_pairs_of, sentence_numbers_of
-from spanlake.functions.patterns import SENTENCE_PATTERN, SENTIMENT_TOKEN_PATTERN, TRIGRAM_PATTERN
+from spanlake.functions.patterns import EMAIL_PARTS_PATTERN, SENTENCE_PATTERN, SENTIMENT_TOKEN_PATTERN, TRIGRAM_PATTERN
 from spanlake.functions.spans import covered_text, entity_struct_function, match_count, match_texts, span_array
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, terms, topk, upsert
@@ -330,6 +330,18 @@ def sentiment_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def email_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local part and domain of every e-mail address in news content, as spans.
+
+    One row per (article, match, part): doc_id, match_no, group (``local`` or
+    ``domain``), span_begin, span_end; the capture groups of one pattern are
+    the extracted variables.
+    """
+    from spanlake.operators.extract import group_span_rows
+
+    return group_span_rows(_articles(spark, data_dir), "content", ["doc_id"], EMAIL_PARTS_PATTERN)
+
+
 def model_sentence_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence spans of every article from a segmenter trained on the pre-split benchmark corpus.
 

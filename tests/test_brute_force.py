@@ -262,3 +262,26 @@ def test_quantiles_have_bounded_rank_error(spark, folder):
         target = math.ceil(r.q * n)
         ranks = [i + 1 for i, c in enumerate(counts) if c == r.value]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_email_parts(spark, folder, articles):
+    import re
+
+    rx = re.compile(r"(?P<local>[\w.+-]+)@(?P<domain>[\w-]+(?:\.[\w-]+)+)", re.ASCII)
+    expected = []
+    for a in articles:
+        for no, m in enumerate(rx.finditer(a["content"]), start=1):
+            for g in ("local", "domain"):
+                expected.append((a["doc_id"], no, g, m.start(g) + 1, m.end(g) + 1))
+    got = rows(news_jobs.email_parts(spark, folder))
+    assert got == srt(expected)
+    # The JVM's own regex with the same named groups finds the same texts.
+    from pyspark.sql import functions as F
+    from spanlake.functions.patterns import EMAIL_PARTS_PATTERN
+    from spanlake.sources import news
+
+    arts = news.news_articles(news.read_news_lines(spark, f"{folder}/news_lines.parquet"))
+    jvm = arts.select(F.explode(F.regexp_extract_all("content", F.lit(EMAIL_PARTS_PATTERN), 1)).alias("local"))
+    assert sorted(r.local for r in jvm.collect()) == sorted(
+        a["content"][b - 1 : e - 1] for a in articles for d, _, g, b, e in expected if g == "local" and d == a["doc_id"]
+    )

@@ -132,3 +132,12 @@ def test_entity_and_sentiment_examples(spark):
     weights = {"best": 1, "trash": -1, "stupid": -1}
     assert scored_sentences("The best. Stupid trash! A box.", weights) == [(1, 10, 3), (11, 24, 0), (25, 31, 2)]
     assert scored_sentences("THE BEST. STUPID TRASH! A BOX.", weights) == [(1, 10, 3), (11, 24, 0), (25, 31, 2)]
+
+
+def test_group_spans_name_and_number_groups():
+    from spanlake.functions.spans import group_spans, python_pattern
+
+    assert group_spans("a1 b22", r"([a-z])(\d+)") == [(1, "1", 1, 2), (1, "2", 2, 3), (2, "1", 4, 5), (2, "2", 5, 7)]
+    assert group_spans("ab", r"a(x)?b") == []
+    assert group_spans("k=v", r"(?<key>\w+)=(?<value>\w+)") == [(1, "key", 1, 2), (1, "value", 3, 4)]
+    assert python_pattern(r"(?<!\w)\w+(?<=x)") == r"(?<!\w)\w+(?<=x)"

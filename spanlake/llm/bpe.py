@@ -20,6 +20,8 @@ from spanlake.llm import characters, words
 from spanlake.llm.columns import lists, with_computed
 
 _KNOWN_WORDS = 1_000_000
+#: Bytes encoded and tokens decoded at once.
+_STEP = 1 << 20
 _NEVER = np.iinfo(np.int32).max
 _LONG_WORD = 64
 
@@ -255,10 +257,18 @@ class _Encoder:
     def _forget(self) -> None:
         special = b"".join(self.vocabulary.special)
         ends = np.cumsum([0, *map(len, self.vocabulary.special)])
-        self.hashes = words.hash_ranges(np.frombuffer(special, np.uint8), ends[:-1], ends[1:])
+        hashes = words.hash_ranges(np.frombuffer(special, np.uint8), ends[:-1], ends[1:])
+        self.rows = np.argsort(hashes)
+        self.hashes = hashes[self.rows]
         self.tokens = np.array(list(self.vocabulary.special.values()), np.int32)
         self.bounds = np.arange(len(self.tokens) + 1)
-        self.index = pd.Index(self.hashes)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Which remembered word each hash belongs to, -1 for new ones."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.rows[at], -1)
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         data, offsets = words.utf8(texts)
@@ -267,21 +277,23 @@ class _Encoder:
         starts = word_starts(data, offsets, list(self.vocabulary.special))
         ends = np.append(starts[1:], len(data))
         which, distinct = pd.factorize(words.hash_ranges(data, starts, ends))
-        known = self.index.get_indexer(distinct)
+        known = self._find(distinct)
         if (missing := np.flatnonzero(known < 0)).size:
-            if len(self.index) > _KNOWN_WORDS:
+            if len(self.hashes) > _KNOWN_WORDS:
                 self._forget()
-                known = self.index.get_indexer(distinct)
+                known = self._find(distinct)
                 missing = np.flatnonzero(known < 0)
+            missing = missing[np.argsort(distinct[missing])]
             example = np.empty(len(distinct), np.int64)
             example[which] = np.arange(len(which))
             fresh = example[missing]
             tokens, bounds = self.vocabulary.encode_words(data, starts[fresh], ends[fresh])
-            known[missing] = len(self.index) + np.arange(len(missing))
-            self.hashes = np.concatenate([self.hashes, distinct[missing]])
+            known[missing] = len(self.bounds) - 1 + np.arange(len(missing))
+            at = np.searchsorted(self.hashes, distinct[missing])
+            self.hashes = np.insert(self.hashes, at, distinct[missing])
+            self.rows = np.insert(self.rows, at, known[missing])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
             self.tokens = np.concatenate([self.tokens, tokens.astype(np.int32)])
-            self.index = pd.Index(self.hashes)
         row = known[which]
         first, sizes = self.bounds[row], self.bounds[row + 1] - self.bounds[row]
         upto = np.cumsum(sizes)
@@ -299,7 +311,7 @@ def encode(
     columns to keep, all by default; an existing ``token_ids`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    return with_computed(documents, [text_column], lambda: _Encoder(shared.value), "token_ids array<int>", carry)
+    return with_computed(documents, [text_column], lambda: _Encoder(shared.value), "token_ids array<int>", carry, _STEP)
 
 
 def decode(
@@ -322,4 +334,4 @@ def decode(
 
         return compute
 
-    return with_computed(documents, [ids_column], make, "decoded_text string", carry)
+    return with_computed(documents, [ids_column], make, "decoded_text string", carry, _STEP // 4)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.llm import bpe, decontamination, language, near_duplicates, personal_data
+from spanlake.llm import article_text, bpe, decontamination, language, near_duplicates, personal_data, web_archives
+from spanlake.llm.storage import new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -87,3 +88,21 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded_text"), 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all pages as web archives with each repeated payload once, and read the archives back."""
+    pages = table(spark, data_dir, "pages")
+    records = pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload"))
+    folder = new_folder(pages, "archives")
+    web_archives.write_archives(web_archives.mark_revisits(records), folder)
+    resolved = web_archives.resolve_revisits(web_archives.read_archives(spark, folder, payloads=False))
+    return resolved.select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = article_text.extract_articles(table(spark, data_dir, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.llm import article_text, bpe, decontamination, language, near_duplicates, personal_data, web_archives
+from spanlake.llm import (
+    article_text,
+    bpe,
+    chat,
+    decontamination,
+    language,
+    near_duplicates,
+    personal_data,
+    repeated_passages,
+    vector_groups,
+    web_archives,
+)
 from spanlake.llm.storage import new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -106,3 +117,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     found = article_text.extract_articles(table(spark, data_dir, "pages"))
     return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all labelled embeddings."""
+    found = vector_groups.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def documents_with_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share a passage of 50 words or more with another one, and where."""
+    found = repeated_passages.repeated_passages(table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations with legal turns, rendered for training."""
+    found = chat.format_conversations(table(spark, data_dir, "conversations"))
+    return found.withColumnRenamed("conversation", "conv_id")

@@ -28,6 +28,7 @@ _CELLS = 1 << 20
 _CHUNK = 4096
 _TEXT_BYTES = 8 << 20
 _BLOCK_DOCS, _BLOCK_SHINGLES = 512, 500_000
+_MARK_BITS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -73,25 +74,40 @@ def _sketch(size: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"],
-                    batch["text_hash"],
+                    batch["mark"],
                     pa.array(counts),
                     pa.array([_digest(s) if len(s) else None for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())),
                 ],
-                names=["id", "text_hash", "n_shingles", "digest", "bands"],
+                names=["id", "mark", "n_shingles", "digest", "bands"],
             )
 
     return run
 
 
-def _packed_sets(size: int):
+def _marked(members: DataFrame) -> np.ndarray:
+    """A bit for the hash of every candidate, in a set of fixed size (8 MB) however many there are."""
+    bit = F.pmod("mark", F.lit(_MARK_BITS))
+    words_set = members.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(mark, {_MARK_BITS}) & 63 as int))")).alias("bits")
+    )
+    found = words_set.toArrow()
+    marked = np.zeros(_MARK_BITS // 64, np.int64)
+    marked[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return marked.view(np.uint64)
+
+
+def _packed_sets(size: int, marked):
+    """Shingle sets of the marked documents, and of a few others whose hashes share a bit with them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.batch_slices(batches, "text", _TEXT_BYTES):
-            sets = [s.tobytes() for s in shingle_sets(batch["text"], size)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["candidates"], batch["digest"], batch["blocks"], pa.array(sets, pa.binary())],
-                names=["candidates", "digest", "blocks", "shingles"],
-            )
+        bits = marked.value
+        for batch in batches:
+            at = (batch["mark"].to_numpy() % _MARK_BITS).astype(np.uint64)
+            chosen = (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+            for part in words.batch_slices(iter([batch.filter(pa.array(chosen))]), "text", _TEXT_BYTES):
+                sets = [s.tobytes() for s in shingle_sets(part["text"], size)]
+                yield pa.RecordBatch.from_arrays([part["mark"], pa.array(sets, pa.binary())], names=["mark", "shingles"])
 
     return run
 
@@ -164,11 +180,11 @@ def near_duplicate_groups(
     has a null component_id, and its rows are kept.
     """
     source = documents.select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash")
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.xxhash64(id_column, text_column).alias("mark")
     )
     sketch = stored(
         source.mapInArrow(
-            _sketch(shingle_words), "id long, text_hash long, n_shingles long, digest long, bands array<long>"
+            _sketch(shingle_words), "id long, mark long, n_shingles long, digest long, bands array<long>"
         ),
         "signatures",
     )
@@ -177,22 +193,20 @@ def near_duplicate_groups(
     candidates = connected_components(keys.join(hubs, "key").select("digest", "hub"), "digest", "hub")
 
     named = candidates.select(F.col("node").alias("digest"), F.col("component").alias("candidates"))
+    # One row stands for all that have the same set.
     members = stored(
-        sketch.join(named, "digest")
-        .groupBy("candidates", "digest", "n_shingles")
-        .agg(F.min(F.struct("id", "text_hash")).alias("from")),
+        sketch.join(named, "digest").groupBy("candidates", "digest", "n_shingles").agg(F.min("mark").alias("mark")),
         "candidates",
     )
     blocks = members.groupBy("candidates").agg(
         F.ceil(F.greatest(F.count("*") / _BLOCK_DOCS, F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    wanted = members.join(blocks, "candidates").select(
-        "candidates", "digest", "blocks", F.col("from.id").alias("of"), F.col("from.text_hash").alias("hash")
-    )
+    wanted = members.join(blocks, "candidates").select("candidates", "digest", "blocks", "mark")
+    marked = documents.sparkSession.sparkContext.broadcast(_marked(members))
     sets = (
-        source.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
-        .select("candidates", "digest", "blocks", "text")
-        .mapInArrow(_packed_sets(shingle_words), "candidates long, digest long, blocks int, shingles binary")
+        source.select("mark", "text")
+        .mapInArrow(_packed_sets(shingle_words, marked), "mark long, shingles binary")
+        .join(wanted, "mark")
         .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(

@@ -1,0 +1,28 @@
+"""A bit set of fixed size over hashes, to pick a few rows of a large table where they are instead of shuffling all."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: 8 MB, however many hashes are marked.  Rows that share a bit by chance are left to the join that follows.
+BITS = 1 << 26
+
+
+def mark_set(rows: DataFrame, hash_column: str) -> np.ndarray:
+    """One bit for every hash; Spark combines the bits, and the driver gets at most ``BITS`` of them."""
+    place = f"pmod(`{hash_column}`, {BITS})"
+    found = (
+        rows.groupBy(F.expr(f"shiftright({place}, 6)").alias("word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, cast({place} & 63 as int)))").alias("bits"))
+        .toArrow()
+    )
+    marked = np.zeros(BITS // 64, np.int64)
+    marked[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return marked.view(np.uint64)
+
+
+def is_marked(marked: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = (hashes % BITS).astype(np.uint64)
+    return (marked[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spanlake.llm import words
 from spanlake.llm.components import connected_components
+from spanlake.llm.marks import is_marked, mark_set
 from spanlake.llm.storage import stored
 
 #: Documents at the threshold of 0.8 share a band with probability 1 - (1 - 0.8 ** 7) ** 45 > 0.99997.
@@ -28,7 +29,6 @@ _CELLS = 1 << 20
 _CHUNK = 4096
 _TEXT_BYTES = 8 << 20
 _BLOCK_DOCS, _BLOCK_SHINGLES = 512, 500_000
-_MARK_BITS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -85,29 +85,14 @@ def _sketch(size: int):
     return run
 
 
-def _marked(members: DataFrame) -> np.ndarray:
-    """A bit for the hash of every candidate, in a set of fixed size (8 MB) however many there are."""
-    bit = F.pmod("mark", F.lit(_MARK_BITS))
-    words_set = members.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(mark, {_MARK_BITS}) & 63 as int))")).alias("bits")
-    )
-    found = words_set.toArrow()
-    marked = np.zeros(_MARK_BITS // 64, np.int64)
-    marked[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return marked.view(np.uint64)
-
-
 def _packed_sets(size: int, marked):
     """Shingle sets of the marked documents, and of a few others whose hashes share a bit with them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = marked.value
-        for batch in batches:
-            at = (batch["mark"].to_numpy() % _MARK_BITS).astype(np.uint64)
-            chosen = (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-            for part in words.batch_slices(iter([batch.filter(pa.array(chosen))]), "text", _TEXT_BYTES):
-                sets = [s.tobytes() for s in shingle_sets(part["text"], size)]
-                yield pa.RecordBatch.from_arrays([part["mark"], pa.array(sets, pa.binary())], names=["mark", "shingles"])
+        chosen = (batch.filter(pa.array(is_marked(marked.value, batch["mark"].to_numpy()))) for batch in batches)
+        for part in words.batch_slices(chosen, "text", _TEXT_BYTES):
+            sets = [s.tobytes() for s in shingle_sets(part["text"], size)]
+            yield pa.RecordBatch.from_arrays([part["mark"], pa.array(sets, pa.binary())], names=["mark", "shingles"])
 
     return run
 
@@ -202,7 +187,7 @@ def near_duplicate_groups(
         F.ceil(F.greatest(F.count("*") / _BLOCK_DOCS, F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     wanted = members.join(blocks, "candidates").select("candidates", "digest", "blocks", "mark")
-    marked = documents.sparkSession.sparkContext.broadcast(_marked(members))
+    marked = documents.sparkSession.sparkContext.broadcast(mark_set(members, "mark"))
     sets = (
         source.select("mark", "text")
         .mapInArrow(_packed_sets(shingle_words, marked), "mark long, shingles binary")

@@ -21,5 +21,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     earlier plan again.  Unlike a checkpoint of rows, the files are columnar and compressed.
     """
     folder = new_folder(df, label)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

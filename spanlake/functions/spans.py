@@ -273,6 +273,30 @@ def covered_text(text: Column | str, begin: Column | str, end: Column | str) ->
     return F.substring(col, b, e - b)
 
 
+PIECE_ARRAY_TYPE = T.ArrayType(
+    T.StructType([T.StructField("begin", T.IntegerType()), T.StructField("text", T.StringType())])
+)
+
+
+def piece_function(pattern: str):
+    """Arrow column function: where each trimmed match begins, and its text.
+
+    The text is cut where the match is found.  Cutting it later by offset would read the document from its start
+    again for every match.
+    """
+    check_pattern(pattern)
+
+    @F.arrow_udf(PIECE_ARRAY_TYPE)
+    def pieces_of(col: pa.Array) -> pa.Array:
+        found = [
+            None if text is None else [{"begin": b, "text": text[b - 1 : e - 1]} for b, e in find_spans(text, pattern, trim=True)]
+            for text in col.to_pylist()
+        ]
+        return pa.array(found, pa.list_(pa.struct([("begin", pa.int32()), ("text", pa.string())])))
+
+    return pieces_of
+
+
 ENTITY_STRUCT_TYPE = T.StructType(
     [T.StructField("location", SPAN_TYPE), T.StructField("category", T.StringType())]
 )

@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 from spanlake.functions.patterns import (
     SENTENCE_PATTERN,
     SENTIMENT_LABELS,
-    SENTIMENT_TOKEN_PATTERN,
 )
 from spanlake.functions.sentiment import SENTIMENT_ARRAY_TYPE, sentiment_function
 from spanlake.functions.spans import (
@@ -39,9 +38,6 @@ ENTITY_TYPE = T.StructType(
 )
 ENTITY_ARRAY_TYPE = T.ArrayType(ENTITY_TYPE)
 
-# Lexicons up to this many tokens travel with the sentence function; larger ones are joined.
-MAX_EMBEDDED_LEXICON = 100_000
-
 
 def sentence_array(text: Column) -> Column:
     """``array<struct<begin,end>>`` of the text's sentences; empty for null text."""
@@ -57,12 +53,9 @@ def entity_array(text: Column, rules: Sequence[tuple[int, str, str]]) -> Column:
     return F.coalesce(entity_struct_function(rules)(text), F.array().cast(ENTITY_ARRAY_TYPE))
 
 
-def lexicon_weights(lexicon: DataFrame) -> dict[str, int] | None:
-    """The lexicon as a token-to-weight dict, or None when it is too large to ship with tasks."""
-    rows = lexicon.select("token", "weight").limit(MAX_EMBEDDED_LEXICON + 1).collect()
-    if len(rows) > MAX_EMBEDDED_LEXICON:
-        return None
-    return {r.token: int(r.weight) for r in rows}
+def lexicon_weights(lexicon: DataFrame) -> dict[str, int]:
+    """The lexicon as a token-to-weight dict.  A lexicon is configuration: it does not grow with the texts."""
+    return {r.token: int(r.weight) for r in lexicon.select("token", "weight").collect()}
 
 
 def clamp_value(score: Column) -> Column:
@@ -109,8 +102,6 @@ def sentiment_rows(
 ) -> DataFrame:
     """One row per sentence with its label and value: keys, span_begin, span_end, label, value."""
     weights = lexicon_weights(lexicon)
-    if weights is None:
-        return _sentiment_rows_joined(df, text_col, keys, lexicon)
     scored = sentiment_array(F.col(text_col), weights)
     return df.select(*keys, F.explode(scored).alias("_s")).select(
         *keys,
@@ -121,32 +112,6 @@ def sentiment_rows(
     )
 
 
-def _sentiment_rows_joined(df: DataFrame, text_col: str, keys: Sequence[str], lexicon: DataFrame) -> DataFrame:
-    """Sentiment for lexicons too large to embed: tokens joined to the lexicon, summed per sentence."""
-    sentences = df.select(
-        *keys, F.col(text_col).alias("_text"), F.explode(sentence_array(F.col(text_col))).alias("_s")
-    ).select(
-        *keys,
-        F.col("_s.begin").alias("span_begin"),
-        F.col("_s.end").alias("span_end"),
-        F.substring("_text", F.col("_s.begin"), F.col("_s.end") - F.col("_s.begin")).alias("_sentence"),
-    )
-    sentence_key = [*keys, "span_begin"]
-    tokens = sentences.select(
-        *sentence_key,
-        F.explode(F.regexp_extract_all(F.lower("_sentence"), F.lit(SENTIMENT_TOKEN_PATTERN), 0)).alias("token"),
-    )
-    scores = tokens.join(lexicon.select("token", "weight"), "token").groupBy(*sentence_key).agg(
-        F.sum("weight").alias("_score")
-    )
-    value = clamp_value(F.coalesce(F.col("_score"), F.lit(0)))
-    return (
-        sentences.join(scores, sentence_key, "left")
-        .withColumn("sentiment_value", value)
-        .select(*keys, "span_begin", "span_end", label_of(F.col("sentiment_value")).alias("sentiment_label"), "sentiment_value")
-    )
-
-
 def annotate(
     df: DataFrame,
     text_col: str,
@@ -160,8 +125,6 @@ def annotate(
     sentiment array, so each text is scanned for sentences once.
     """
     weights = lexicon_weights(lexicon)
-    if weights is None:
-        raise ValueError(f"nested annotation ships the lexicon with tasks; it has more than {MAX_EMBEDDED_LEXICON} tokens")
     text = F.col(text_col)
     scored = df.select(
         *keys,

@@ -23,6 +23,10 @@ def approx_distinct(
     return df.groupBy(*group_cols).agg(F.approx_count_distinct(item_col, rsd).cast("bigint").alias(out_col))
 
 
+#: Counters that Spark allows a frequent-items sketch.
+MOST_TRACKED = 1_000_000
+
+
 def heavy_hitters(df: DataFrame, item_col: str, report_share: float, error_share: float) -> DataFrame:
     """Items whose estimated count is at least ``report_share`` of all rows.
 
@@ -32,7 +36,9 @@ def heavy_hitters(df: DataFrame, item_col: str, report_share: float, error_share
     Columns: item, estimate.
     """
     k = math.ceil(1.0 / report_share) + 1
-    tracked = min(1_000_000, max(k, math.ceil(16.0 / error_share)))
+    tracked = max(k, math.ceil(16.0 / error_share))
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"an error share below {16.0 / MOST_TRACKED} needs more counters than a sketch can hold")
     summary = df.agg(
         F.expr(f"approx_top_k({item_col}, {k}, {tracked})").alias("_top"),
         F.count(F.lit(1)).alias("_n"),

@@ -18,23 +18,21 @@ from spanlake.functions.patterns import SENTENCE_PATTERN, TRIGRAM_PATTERN
 from spanlake.functions.spans import (
     SPAN_ARRAY_TYPE,
     match_count,
+    piece_function,
     span_array,
     split_span_function,
 )
-from spanlake.operators.annotate import sentence_array
 from spanlake.operators.extract import span_rows
 
 
 def split_corpus(df: DataFrame, key: str = "id", text_col: str = "text") -> DataFrame:
     """One row per sentence: key, sentence_no, sentence_begin and the sentence text."""
-    exploded = df.select(
-        key, F.col(text_col).alias("_text"), F.posexplode(sentence_array(F.col(text_col))).alias("_pos", "_s")
-    )
-    return exploded.select(
+    pieces = piece_function(SENTENCE_PATTERN)(F.col(text_col))
+    return df.select(key, F.posexplode(pieces).alias("_pos", "_s")).select(
         key,
         (F.col("_pos") + 1).cast("int").alias("sentence_no"),
         F.col("_s.begin").alias("sentence_begin"),
-        F.substring("_text", F.col("_s.begin"), F.col("_s.end") - F.col("_s.begin")).alias("text"),
+        F.col("_s.text").alias("text"),
     )
 
 

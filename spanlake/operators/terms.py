@@ -3,8 +3,8 @@
 A text mentions a term when splitting it on the single space character gives a
 piece exactly equal to the term: case-sensitive, with no trimming, so ``Kestrel.``
 and ``kestrel`` do not mention ``Kestrel`` and tabs or newlines do not separate
-pieces.  A small term list is embedded in the plan and intersected with each
-text's pieces on the JVM; a large one is joined to the distinct pieces.
+pieces.  The distinct pieces of each text are joined to the term list, and Spark
+chooses the join by the list's size.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Term lists up to this size are embedded in the plan; larger ones are joined.
-MAX_LITERAL_TERMS = 10_000
-
 
 def pieces(text: Column) -> Column:
     """The text split on single spaces, empty pieces included."""
@@ -37,12 +34,5 @@ def term_mentions(df: DataFrame, text_col: str, keys: Sequence[str], terms: Data
     counts mentioning rows.
     """
     usable = terms.where(F.col("term") != "").select("term_id", "term")
-    rows = usable.limit(MAX_LITERAL_TERMS + 1).collect()
-    if len(rows) <= MAX_LITERAL_TERMS:
-        if not rows:
-            return df.select(*keys, F.lit(None).cast("bigint").alias("term_id")).where(F.lit(False))
-        wanted = F.array(*[F.lit(t) for t in sorted({r.term for r in rows})])
-        found = df.select(*keys, F.explode(F.array_intersect(pieces(F.col(text_col)), wanted)).alias("term"))
-        return found.join(F.broadcast(usable), "term").select(*keys, "term_id")
     found = df.select(*keys, F.explode(F.array_distinct(pieces(F.col(text_col)))).alias("term"))
     return found.join(usable, "term").select(*keys, "term_id")

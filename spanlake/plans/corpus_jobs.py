@@ -86,11 +86,13 @@ def trigram_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trigram match counts per dataset and variant, every line read as plain text.
 
     Counting needs no positions, so it runs on the JVM with ``regexp_count``
-    and a partial aggregation per task; variants without matches count 0.
+    and a partial aggregation per task; variants without matches or without lines count 0.
     """
-    lines = corpus.cut_lines(_files(spark, data_dir))
+    files = _files(spark, data_dir)
+    lines = corpus.cut_lines(files)
     counted = extract.span_counts(lines, "text", ["test", "split"], TRIGRAM_PATTERN, "n")
-    return counted.groupBy("test", "split").agg(F.sum("n").cast("bigint").alias("span_count"))
+    variants = files.select("test", "split", F.lit(0).cast("bigint").alias("n"))
+    return counted.unionByName(variants).groupBy("test", "split").agg(F.sum("n").cast("bigint").alias("span_count"))
 
 
 def span_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,6 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _weights(spark: SparkSession, data_dir: str) -> dict[str, int]:
     weights = ann.lexicon_weights(_lexicon(spark, data_dir))
-    if weights is None:
-        raise ValueError(f"sentence reports ship the lexicon with tasks; it has more than {ann.MAX_EMBEDDED_LEXICON} tokens")
     return weights
 
 

@@ -1,6 +1,6 @@
 """Streaming jobs over a data folder, each run until the landed lines are consumed.
 
-Each job streams ``news_lines.parquet`` from the folder, writes its sink and
+Each job streams ``news_lines.parquet`` from the folder (one file or a folder of part files), writes its sink and
 checkpoint under a fresh folder in the shared checkpoint folder (or the
 ``output_root`` given), waits for the ``availableNow`` trigger to finish, and
 returns the sink's final table.  Running the returned job again against the
@@ -15,11 +15,12 @@ from spanlake.operators.upsert import scratch_table_path
 from spanlake.sources.rules import read_rules, read_terms
 from spanlake.streaming import news_stream as ns
 
-NEWS_FILE = "news_lines.parquet"
+NEWS_FILE = "news_lines[.]parquet"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ns.read_news_stream(spark, data_dir, NEWS_FILE)
+    # A file stream takes a plain path for a folder; a pattern also names a single file.
+    return ns.read_news_stream(spark, f"{data_dir}/{NEWS_FILE}")
 
 
 def _root(spark: SparkSession, name: str, output_root: str | None) -> str:

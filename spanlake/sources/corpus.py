@@ -57,8 +57,8 @@ def cut_lines(files: DataFrame, spread: bool = True) -> DataFrame:
 
 
 def scan_text_lines(files: DataFrame) -> DataFrame:
-    """Every line of every corpus file."""
-    return cut_lines(files)
+    """Every line of every corpus file, cut where the file is read."""
+    return cut_lines(files, spread=False)
 
 
 def scan_corpus_variant(files: DataFrame, test: str = "bench_b", split: str = "whole") -> DataFrame:
@@ -67,7 +67,7 @@ def scan_corpus_variant(files: DataFrame, test: str = "bench_b", split: str = "w
     An unknown dataset or variant gives no rows.
     """
     chosen = files.where((F.col("test") == F.lit(test)) & (F.col("split") == F.lit(split)))
-    return cut_lines(chosen).select("file_path", "line_no", "text")
+    return cut_lines(chosen, spread=False).select("file_path", "line_no", "text")
 
 
 def number_corpus_lines(files: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def parse_split_pieces(lines: DataFrame) -> DataFrame:
 
 def corpus_csv_parse(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Whole-variant files parsed into article records, with malformed lines set aside."""
-    lines = cut_lines(files.where(F.col("split") == F.lit("whole")))
+    lines = cut_lines(files.where(F.col("split") == F.lit("whole")), spread=False)
     return parse_whole_records(lines)
 
 

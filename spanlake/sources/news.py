@@ -27,8 +27,8 @@ from spanlake.operators.numbering import number_rows
 NEWS_COLUMNS = ("file_path", "line_no", "source", "arrived_at", "line")
 ARTICLE_CLASSES = ("string", "number", "boolean", "null")
 _JSON_SPACE = " \t\r\n"
-# A JSON scalar that is not a string, written alone.
-_SCALAR = r"^(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)$"
+# Follows the line's value when a line is parsed as the first item of an array.
+_END_MARK = "end of line"
 # Publication times are ISO text in UTC with second precision.
 _ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
@@ -91,18 +91,17 @@ def with_line_class(lines: DataFrame, line_col: str = "line") -> DataFrame:
     variant in a second projection, and the variant itself is not kept.
     """
     text = without_bom(F.col(line_col))
-    parsed = lines.withColumn("_trimmed", F.trim(text, F.lit(_JSON_SPACE))).withColumn("_json", F.try_parse_json(text))
+    framed = F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]'))
+    parsed = (
+        lines.withColumn("_trimmed", F.trim(text, F.lit(_JSON_SPACE)))
+        .withColumn("_framed", F.try_parse_json(framed))
+        .withColumn("_json", F.try_variant_get("_framed", "$[0]", "variant"))
+    )
     variant = F.col("_json")
     trimmed = F.col("_trimmed")
     top = _json_type(variant)
-    # try_parse_json reads the first value and ignores what follows; require the
-    # line to end where that value ends.
-    single = (
-        F.when(top == "object", trimmed.endswith("}"))
-        .when(top == "array", trimmed.endswith("]"))
-        .when(top == "string", trimmed.endswith('"'))
-        .otherwise(F.regexp_like(trimmed, F.lit(_SCALAR)))
-    )
+    # The line was parsed inside an array, before a mark: the mark comes second only after exactly one value.
+    single = F.coalesce(F.try_variant_get("_framed", "$[1]", "string") == _END_MARK, F.lit(False))
     content = F.try_variant_get(variant, "$.content", "variant")
     line_class = (
         F.when(trimmed == "", F.lit("blank"))

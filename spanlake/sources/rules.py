@@ -1,9 +1,8 @@
 """Caller-supplied rule tables: extraction rules, a sentiment lexicon and watch terms.
 
 These tables configure jobs rather than hold data; they do not grow with the
-corpus.  Extraction rules are compiled into the span function, so they are read
-on the driver, behind a size check.  Lexicons and term lists are embedded in
-the plan as literal maps or arrays when they are small and joined otherwise.
+corpus.  Extraction rules are compiled into the span function and lexicons travel
+with the sentence function, so both are read on the driver.  Term lists are joined.
 """
 
 from __future__ import annotations
@@ -11,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rule tables larger than this are refused rather than shipped with every task.
-MAX_RULES = 1_000
-
 
 def read_rules(spark: SparkSession, path: str, exclude_categories: tuple[str, ...] = ()) -> list[tuple[int, str, str]]:
     """(rule_id, category, pattern) triples of a rule table, ordered by rule_id."""
@@ -24,10 +20,8 @@ def read_rules(spark: SparkSession, path: str, exclude_categories: tuple[str, ..
 
 
 def rules_from_frame(df: DataFrame) -> list[tuple[int, str, str]]:
-    """Collect a rule DataFrame, refusing one too large to ship with tasks."""
-    rows = df.select("rule_id", "category", "pattern").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rules")
+    """The rules of a DataFrame, ordered by rule_id."""
+    rows = df.select("rule_id", "category", "pattern").collect()
     return sorted((int(r.rule_id), r.category, r.pattern) for r in rows)
 
 

@@ -100,6 +100,9 @@ NEWS_LINES = [
     ("f", 10, '{"content":[1,2]}'),
     ("f", 11, '{"content":"x"} trailing'),
     ("f", 12, " \t "),
+    ("f", 13, '{"content":"a"}}'),
+    ("f", 14, '{"content":"a"} {"content":"b"}'),
+    ("f", 15, '{"content":"a"},{"content":"b"}'),
     ("f", 2, '{"content":5}'),
 ]
 
@@ -116,10 +119,21 @@ def test_news_lines_are_classified(spark):
     assert got == {
         1: "string", 2: "number", 3: "null", 4: "missing", 5: "object", 6: "invalid", 7: "blank",
         8: "boolean", 9: "not_object", 10: "array", 11: "invalid", 12: "blank",
+        13: "invalid", 14: "invalid", 15: "invalid",
     }
 
 
 def test_news_ingest_numbers_distinct_lines_and_keeps_null_content(spark):
     articles, quarantine = news.ingest_news(_news(spark))
     assert rows(articles) == [(1, "a\nb"), (2, "5"), (3, None), (8, "true")]
-    assert quarantine.count() == 8
+    assert quarantine.count() == 11
+
+
+def test_variants_without_lines_are_counted_as_zero(spark, scratch):
+    from spanlake.plans import corpus_jobs
+
+    files = [("a", "t", "whole", "one two three\n"), ("b", "t", "split", ""), ("c", "u", "whole", "")]
+    spark.createDataFrame(files, "file_path string, test string, split string, content string").write.parquet(
+        f"{scratch}/corpus_files.parquet"
+    )
+    assert rows(corpus_jobs.trigram_experiment(spark, scratch)) == [("t", "split", 0), ("t", "whole", 1), ("u", "whole", 0)]

@@ -164,3 +164,17 @@ def test_streams_over_the_whole_table_equal_the_batch_jobs(spark, sf001, scratch
     spans = news_jobs.entity_spans(spark, sf001).where(F.col("category").isin("EMAIL", "PHONE", "IP"))
     expected = rows(spans.join(articles.select("doc_id", "file_path", "line_no"), "doc_id").select("file_path", "line_no", "category", "span_begin", "span_end"))
     assert alerts == expected
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_stream_jobs_read_single_files_and_folders_of_parts(spark, scratch, files):
+    from pathlib import Path
+
+    from spanlake.plans import stream_jobs
+
+    table = f"{scratch}/news_lines.parquet"
+    _all_lines(spark).repartition(files).write.parquet(table if files > 1 else f"{scratch}/one")
+    if files == 1:
+        next(Path(f"{scratch}/one").glob("part-*")).rename(table)
+    got = stream_jobs.news_stream_ingest(spark, scratch, f"{scratch}/out")
+    assert got.count() == 5

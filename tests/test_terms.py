@@ -31,23 +31,3 @@ def test_term_list_mentions_skip_empty_terms(spark):
     watch = spark.createDataFrame(TERMS, "term_id long, term string")
     got = rows(terms.term_mentions(df, "text", ["id"], watch))
     assert got == [(1, 1), (3, 2), (6, 1), (6, 3), (6, 4)]
-
-
-def test_large_term_lists_take_the_join_path(spark, monkeypatch):
-    df = spark.createDataFrame(TEXTS, "id long, text string")
-    watch = spark.createDataFrame(TERMS, "term_id long, term string")
-    monkeypatch.setattr(terms, "MAX_LITERAL_TERMS", 2)
-    assert rows(terms.term_mentions(df, "text", ["id"], watch)) == [(1, 1), (3, 2), (6, 1), (6, 3), (6, 4)]
-
-
-def test_large_lexicons_take_the_join_path(spark, sf001, monkeypatch):
-    from spanlake.operators import annotate
-    from spanlake.sources import news
-    from spanlake.sources.rules import read_lexicon
-
-    articles = news.news_articles(news.read_news_lines(spark, f"{sf001}/news_lines.parquet"))
-    lexicon = read_lexicon(spark, f"{sf001}/sentiment_lexicon.parquet")
-    embedded = rows(annotate.sentiment_rows(articles, "content", ["doc_id"], lexicon))
-    monkeypatch.setattr(annotate, "MAX_EMBEDDED_LEXICON", 1)
-    joined = rows(annotate.sentiment_rows(articles, "content", ["doc_id"], lexicon))
-    assert joined == embedded

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from spanlake.llm import words
 from spanlake.llm.components import connected_components
-from spanlake.llm.marks import is_marked, mark_set
 from spanlake.llm.storage import stored
 
 #: Documents at the threshold of 0.8 share a band with probability 1 - (1 - 0.8 ** 7) ** 45 > 0.99997.
@@ -85,14 +84,18 @@ def _sketch(size: int):
     return run
 
 
-def _packed_sets(size: int, marked):
-    """Shingle sets of the marked documents, and of a few others whose hashes share a bit with them."""
+def _packed_sets(size: int):
+    """The shingle set of every text, once for rows of a batch that repeat a whole document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = (batch.filter(pa.array(is_marked(marked.value, batch["mark"].to_numpy()))) for batch in batches)
-        for part in words.batch_slices(chosen, "text", _TEXT_BYTES):
-            sets = [s.tobytes() for s in shingle_sets(part["text"], size)]
-            yield pa.RecordBatch.from_arrays([part["mark"], pa.array(sets, pa.binary())], names=["mark", "shingles"])
+        for batch in batches:
+            fresh = np.sort(np.unique(batch["digest"].to_numpy(), return_index=True)[1])
+            for part in words.batch_slices(iter([batch.take(pa.array(fresh))]), "text", _TEXT_BYTES):
+                sets = [s.tobytes() for s in shingle_sets(part["text"], size)]
+                yield pa.RecordBatch.from_arrays(
+                    [part["candidates"], part["digest"], part["blocks"], pa.array(sets, pa.binary())],
+                    names=["candidates", "digest", "blocks", "shingles"],
+                )
 
     return run
 
@@ -187,11 +190,12 @@ def near_duplicate_groups(
         F.ceil(F.greatest(F.count("*") / _BLOCK_DOCS, F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
     wanted = members.join(blocks, "candidates").select("candidates", "digest", "blocks", "mark")
-    marked = documents.sparkSession.sparkContext.broadcast(mark_set(members, "mark"))
+    # Only the small side is held in memory, so the texts are neither sorted nor spilled.
     sets = (
         source.select("mark", "text")
-        .mapInArrow(_packed_sets(shingle_words, marked), "mark long, shingles binary")
-        .join(wanted, "mark")
+        .join(wanted.hint("shuffle_hash"), "mark")
+        .select("candidates", "digest", "blocks", "text")
+        .mapInArrow(_packed_sets(shingle_words), "candidates long, digest long, blocks int, shingles binary")
         .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(

@@ -89,7 +89,7 @@ def _examples(texts: pa.Array, pieces: pa.Array) -> pa.Array:
 
 
 def training_examples(files: DataFrame) -> DataFrame:
-    """One row per candidate of every consistently pre-split article: features (vector), label.
+    """One row per candidate of every consistently pre-split article: article (a hash of its text), features (vector), label.
 
     Articles whose pieces do not add up to their whole text are left out.
     """
@@ -106,8 +106,8 @@ def training_examples(files: DataFrame) -> DataFrame:
         F.regexp_replace("text", whitespace, "") == F.regexp_replace(F.array_join("pieces", ""), whitespace, "")
     )
     # Candidates are few per article; this per-row helper only aligns the two variants.
-    examples = joined.select(F.explode(_examples("text", "pieces")).alias("e"))
-    return examples.select(array_to_vector("e.features").alias("features"), F.col("e.label").alias("label"))
+    examples = joined.select(F.xxhash64("text").alias("article"), F.explode(_examples("text", "pieces")).alias("e"))
+    return examples.select("article", array_to_vector("e.features").alias("features"), F.col("e.label").alias("label"))
 
 
 @dataclass(frozen=True)
@@ -189,8 +189,12 @@ def boundary_scores(examples: DataFrame, model: SentenceModel) -> dict[str, floa
 
 
 def evaluate(examples: DataFrame, test_fraction: float = 0.2, seed: int = 17) -> dict[str, float]:
-    """Train on a random share of the candidates and score boundary decisions on the rest."""
-    train_part, test_part = examples.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    """Train on the candidates of most articles and score boundary decisions on the other articles.
+
+    Articles with the same text always fall on the same side.
+    """
+    held_out = F.pmod(F.xxhash64("article", F.lit(seed)), F.lit(10_000)) < F.lit(round(10_000 * test_fraction))
+    train_part, test_part = examples.where(~held_out), examples.where(held_out)
     train_part, test_part = train_part.cache(), test_part.cache()
     model = train(train_part)
     scores = boundary_scores(test_part, model)

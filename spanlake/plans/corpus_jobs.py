@@ -111,8 +111,8 @@ def corpus_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_model_evaluation(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
     """One row: held-out precision, recall and F1 of the trained sentence boundary model.
 
-    The labelled candidates of every consistently pre-split article are split
-    at random into training (80 %) and held-out (20 %) parts.
+    A fifth of the consistently pre-split articles is held out with all its
+    candidates; the model learns from the others.
     """
     from spanlake.operators import segmenter
 

@@ -31,6 +31,10 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.news_articles(_lines(spark, data_dir))
 
 
+def _articles_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return news.articles_by_line(_lines(spark, data_dir))
+
+
 def _entity_rules(spark: SparkSession, data_dir: str):
     return read_rules(spark, f"{data_dir}/span_rules.parquet", exclude_categories=("TRIGRAM",))
 
@@ -55,8 +59,7 @@ def news_jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_jsonl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed lines with file_path, line_no, line and reason."""
-    _, quarantine = news.ingest_news(_lines(spark, data_dir))
-    return quarantine
+    return news.malformed_lines(_lines(spark, data_dir))
 
 
 def news_line_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +144,7 @@ def entity_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     Mentions are counted per article and category inside the article's row, so
     only one small row per (article, category) is shuffled.
     """
-    articles = _articles(spark, data_dir)
+    articles = _articles_by_line(spark, data_dir)
     ents = articles.select(
         "source", ann.entity_array(F.col("content"), _entity_rules(spark, data_dir)).alias("e")
     )
@@ -162,10 +165,10 @@ def entity_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entity_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    articles = _articles(spark, data_dir)
-    rows = ann.entity_rows(articles, "content", ["doc_id", "content"], _entity_rules(spark, data_dir))
+    articles = _articles_by_line(spark, data_dir)
+    rows = ann.entity_rows(articles, "content", ["content"], _entity_rules(spark, data_dir))
     return rows.select(
-        "doc_id", "category", "span_begin", "span_end", covered_text("content", "span_begin", "span_end").alias("entity")
+        "category", covered_text("content", "span_begin", "span_end").alias("entity")
     )
 
 
@@ -180,15 +183,14 @@ def top_entities(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return ranked.select("category", "rank", "entity", "mentions")
 
 
-def _placed_entities(spark: SparkSession, data_dir: str, categories=None) -> DataFrame:
+def _placed_entities(spark: SparkSession, data_dir: str, articles: DataFrame, keys=(), categories=None) -> DataFrame:
     """Entity structs with the number of their containing sentence and that sentence's value."""
-    articles = _articles(spark, data_dir)
     rules = _entity_rules(spark, data_dir)
     if categories is not None:
         rules = [r for r in rules if r[1] in categories]
     weights = _weights(spark, data_dir)
     base = articles.select(
-        "doc_id",
+        *keys,
         "content",
         ann.sentiment_array(F.col("content"), weights).alias("sentiments"),
         ann.entity_array(F.col("content"), rules).alias("entities"),
@@ -196,7 +198,7 @@ def _placed_entities(spark: SparkSession, data_dir: str, categories=None) -> Dat
     with_values = base.withColumn("sentences", ann.locations(F.col("sentiments")))
     numbered = with_values.withColumn("_nos", sentence_numbers_of("sentences", "entities"))
     placed = numbered.select(
-        "doc_id",
+        *keys,
         "content",
         "sentiments",
         F.explode(
@@ -204,7 +206,7 @@ def _placed_entities(spark: SparkSession, data_dir: str, categories=None) -> Dat
         ).alias("p"),
     )
     return placed.select(
-        "doc_id",
+        *keys,
         F.col("p.e.category").alias("category"),
         F.col("p.e.location.begin").alias("span_begin"),
         F.col("p.e.location.end").alias("span_end"),
@@ -218,12 +220,15 @@ def _placed_entities(spark: SparkSession, data_dir: str, categories=None) -> Dat
 
 def entity_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity span with the number of the sentence that contains it (null when none)."""
-    return _placed_entities(spark, data_dir).select("doc_id", "category", "span_begin", "span_end", "sentence_no")
+    placed = _placed_entities(spark, data_dir, _articles(spark, data_dir), keys=["doc_id"])
+    return placed.select("doc_id", "category", "span_begin", "span_end", "sentence_no")
 
 
 def entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment of the sentences mentioning each person-like name."""
-    placed = _placed_entities(spark, data_dir, categories=("NAME",)).where(F.col("sentence_no").isNotNull())
+    placed = _placed_entities(spark, data_dir, _articles_by_line(spark, data_dir), categories=("NAME",)).where(
+        F.col("sentence_no").isNotNull()
+    )
     return placed.groupBy("entity").agg(
         F.count(F.lit(1)).alias("mentions"), F.avg("sentence_value").cast("double").alias("mean_value")
     )
@@ -272,22 +277,14 @@ def trigram_entity_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _sentence_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles with the array of their sentence values."""
-    articles = _articles(spark, data_dir)
-    scored = articles.select(
-        "doc_id",
-        "source",
-        "published_day",
-        "content",
-        ann.sentiment_array(F.col("content"), _weights(spark, data_dir)).alias("s"),
-    )
-    return scored
+def _sentence_values(spark: SparkSession, data_dir: str, articles: DataFrame) -> DataFrame:
+    """The articles with the array of their sentence values."""
+    return articles.select("*", ann.sentiment_array(F.col("content"), _weights(spark, data_dir)).alias("s"))
 
 
 def document_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article: sentences, mean, minimum and maximum sentence value (map-only)."""
-    scored = _sentence_values(spark, data_dir)
+    scored = _sentence_values(spark, data_dir, _articles(spark, data_dir))
     values = F.transform("s", lambda x: x["sentiment_value"])
     return scored.where(F.size("s") > 0).select(
         "doc_id",
@@ -300,7 +297,7 @@ def document_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_negative_sentences(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k lowest-valued sentences, ties by doc_id and span_begin, with their text."""
-    scored = _sentence_values(spark, data_dir)
+    scored = _sentence_values(spark, data_dir, _articles(spark, data_dir))
     rows = scored.select("doc_id", "content", F.explode("s").alias("x")).select(
         "doc_id",
         F.col("x.location.begin").alias("span_begin"),
@@ -314,7 +311,7 @@ def most_negative_sentences(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 def sentiment_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentence value per outlet and UTC publication day."""
-    scored = _sentence_values(spark, data_dir).where(F.col("published_day").isNotNull() & (F.size("s") > 0))
+    scored = _sentence_values(spark, data_dir, _articles_by_line(spark, data_dir)).where(F.col("published_day").isNotNull() & (F.size("s") > 0))
     per_article = scored.select(
         "source",
         F.col("published_day").alias("day"),
@@ -359,7 +356,7 @@ def model_sentence_segmentation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def news_trigram_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and trigram matches per outlet (counts on the JVM, partial aggregation per task)."""
-    articles = _articles(spark, data_dir)
+    articles = _articles_by_line(spark, data_dir)
     return articles.groupBy("source").agg(
         F.count(F.lit(1)).alias("article_count"),
         F.sum(match_count(F.col("content"), TRIGRAM_PATTERN)).cast("bigint").alias("span_count"),
@@ -367,8 +364,8 @@ def news_trigram_counts_by_source(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _trigram_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    articles = _articles(spark, data_dir)
-    return articles.select("doc_id", "source", F.explode_outer(match_texts(F.col("content"), TRIGRAM_PATTERN)).alias("trigram"))
+    articles = _articles_by_line(spark, data_dir)
+    return articles.select("source", F.explode_outer(match_texts(F.col("content"), TRIGRAM_PATTERN)).alias("trigram"))
 
 
 def top_trigrams(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -403,7 +400,7 @@ def approx_top_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_span_count_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Total trigram matches estimated from a Bernoulli sample of articles."""
-    articles = _articles(spark, data_dir)
+    articles = _articles_by_line(spark, data_dir)
     return approx.sampled_total(articles, match_count(F.col("content"), TRIGRAM_PATTERN), fraction, seed)
 
 
@@ -412,9 +409,9 @@ def sampled_span_count_estimate(spark: SparkSession, data_dir: str, fraction: fl
 
 def news_mentions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles mentioning each watch term, per outlet."""
-    articles = _articles(spark, data_dir)
+    articles = _articles_by_line(spark, data_dir)
     watch = read_terms(spark, f"{data_dir}/watch_terms.parquet")
-    found = terms.term_mentions(articles, "content", ["doc_id", "source"], watch)
+    found = terms.term_mentions(articles, "content", ["source"], watch)
     # Each (article, term) mention is one row, so a plain count counts articles.
     return found.groupBy("source", "term_id").agg(F.count(F.lit(1)).alias("articles"))
 

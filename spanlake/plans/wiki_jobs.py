@@ -28,6 +28,10 @@ def _articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki.wiki_articles(_lines(spark, data_dir))
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wiki.pages(_lines(spark, data_dir))
+
+
 def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_terms(spark, f"{data_dir}/watch_terms.parquet")
 
@@ -48,8 +52,7 @@ def wiki_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed dump lines with file_path, line_no, line and reason."""
-    _, quarantine = wiki.ingest_dump(_lines(spark, data_dir), mode="flag")
-    return quarantine
+    return wiki.malformed_lines(_lines(spark, data_dir))
 
 
 def duplicate_wiki_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +82,13 @@ def articles_mentioning_term(spark: SparkSession, data_dir: str, token: str = "K
     return articles.where(terms.mentions(F.col("text"), token)).select("id", "title")
 
 
-def _mention_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return terms.term_mentions(_articles(spark, data_dir), "text", ["id"], _terms(spark, data_dir))
+def _page_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.term_mentions(_pages(spark, data_dir), "text", ["page"], _terms(spark, data_dir))
 
 
 def term_mention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch terms by the number of articles mentioning them, with a competition rank."""
-    counts = _mention_rows(spark, data_dir).groupBy("term_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = _page_mentions(spark, data_dir).groupBy("term_id").agg(F.count(F.lit(1)).alias("n"))
     all_terms = _terms(spark, data_dir).join(counts, "term_id", "left").select(
         "term_id", "term", F.coalesce("n", F.lit(0)).cast("bigint").alias("article_count")
     )
@@ -95,7 +98,8 @@ def term_mention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_article_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverted index: each watch term with the ascending ids of the articles mentioning it."""
-    postings = _mention_rows(spark, data_dir).groupBy("term_id").agg(
+    mentions = terms.term_mentions(_articles(spark, data_dir), "text", ["id"], _terms(spark, data_dir))
+    postings = mentions.groupBy("term_id").agg(
         F.array_sort(F.collect_set("id")).alias("ids")
     )
     return _terms(spark, data_dir).join(postings, "term_id", "left").select(
@@ -105,7 +109,7 @@ def term_article_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles mentioning both terms of a pair, for every pair mentioned together."""
-    per_article = _mention_rows(spark, data_dir).groupBy("id").agg(
+    per_article = _page_mentions(spark, data_dir).groupBy("page").agg(
         F.array_sort(F.collect_set("term_id")).alias("t")
     )
     pairs = per_article.select(
@@ -139,11 +143,10 @@ def trigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each distinct trigram text, and the articles containing it.
 
     Each task first folds an article's repeated matches (partial aggregation on
-    (trigram, id)); the second aggregation then sees one row per article and trigram.
+    (trigram, page)); the second aggregation then sees one row per article and trigram.
     """
-    articles = _articles(spark, data_dir)
-    matches = articles.select("id", F.explode(match_texts(F.col("text"), TRIGRAM_PATTERN)).alias("trigram"))
-    per_article = matches.groupBy("trigram", "id").agg(F.count(F.lit(1)).alias("n"))
+    matches = _pages(spark, data_dir).select("page", F.explode(match_texts(F.col("text"), TRIGRAM_PATTERN)).alias("trigram"))
+    per_article = matches.groupBy("trigram", "page").agg(F.count(F.lit(1)).alias("n"))
     return per_article.groupBy("trigram").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("article_count")
     )
@@ -151,7 +154,7 @@ def trigram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spans_per_article_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of trigram matches per article."""
-    counts = article_trigram_counts(spark, data_dir)
+    counts = _pages(spark, data_dir).select(match_count(F.col("text"), TRIGRAM_PATTERN).alias("span_count"))
     return approx.quantiles(counts, "span_count", [0.5, 0.9, 0.99])
 
 

@@ -151,11 +151,24 @@ def ingest_news(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Articles ``(id, content)`` and the quarantine of malformed lines with their reason."""
     numbered = numbered_lines(lines)
     valid = F.col("line_class").isin(*ARTICLE_CLASSES)
-    articles = numbered.where(valid).select("id", "content")
-    quarantine = numbered.where(~valid).select(
+    return numbered.where(valid).select("id", "content"), malformed_lines(lines)
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines that are no article, with file_path, line_no, line and reason; nothing is numbered."""
+    return classify_lines(lines).where(~F.col("line_class").isin(*ARTICLE_CLASSES)).select(
         "file_path", "line_no", "line", F.col("line_class").alias("reason")
     )
-    return articles, quarantine
+
+
+def articles_by_line(lines: DataFrame) -> DataFrame:
+    """Articles with non-null content, known by file_path and line_no.
+
+    For jobs that return no article ids: the texts are neither sorted into id order nor written.
+    """
+    return classify_lines(lines).where(
+        F.col("line_class").isin(*ARTICLE_CLASSES) & F.col("content").isNotNull()
+    ).select("file_path", "line_no", "source", "arrived_at", "content", "published", "published_day")
 
 
 def news_articles(lines: DataFrame) -> DataFrame:

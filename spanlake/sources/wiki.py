@@ -98,6 +98,26 @@ def ingest_dump(
     return articles, quarantine
 
 
+def malformed_lines(lines: DataFrame, head: int = HEAD_WIDTH, tail: int = TAIL_WIDTH) -> DataFrame:
+    """Lines that are no page, with file_path, line_no, line and reason; nothing is numbered or shuffled."""
+    return lines.select("file_path", "line_no", "line", invalid_reason(F.col("line"), head, tail).alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
+def pages(lines: DataFrame, head: int = HEAD_WIDTH, tail: int = TAIL_WIDTH) -> DataFrame:
+    """Title and text of the valid lines, parsed where they are, for jobs that return no article ids.
+
+    ``page`` tells the rows apart within one job; it follows from the partition and the place in it.
+    """
+    valid = lines.where(invalid_reason(F.col("line"), head, tail).isNull())
+    return valid.select(
+        F.monotonically_increasing_id().alias("page"),
+        _title(F.col("line"), head).alias("title"),
+        _text(F.col("line"), tail).alias("text"),
+    )
+
+
 def wiki_articles(lines: DataFrame) -> DataFrame:
     """Articles of the valid lines (malformed lines skipped): id, title, text."""
     articles, _ = ingest_dump(lines, mode="flag")

@@ -27,3 +27,16 @@ def test_held_out_boundaries_are_found(spark, sf001):
     scores = segmenter.boundary_scores(test, model)
     assert scores["f1"] >= 0.95
     examples.unpersist()
+
+
+def test_evaluation_holds_out_whole_articles(spark, monkeypatch):
+    rows = [(article, float(k % 2)) for article in range(200) for k in range(3)]
+    examples = spark.createDataFrame(rows, "article long, label double")
+    sides = []
+    monkeypatch.setattr(segmenter, "train", lambda part: sides.append({r.article for r in part.collect()}))
+    monkeypatch.setattr(segmenter, "boundary_scores", lambda part, _: sides.append({r.article for r in part.collect()}) or {})
+    scores = segmenter.evaluate(examples)
+    trained, tested = sides
+    assert trained and tested and not trained & tested
+    assert len(trained | tested) == 200
+    assert scores["train_candidates"] + scores["test_candidates"] == 600

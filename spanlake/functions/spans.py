@@ -45,24 +45,52 @@ RULE_SPAN_TYPE = T.StructType(
 )
 RULE_SPAN_ARRAY_TYPE = T.ArrayType(RULE_SPAN_TYPE)
 
-_JAVA_END_OF_INPUT = re.compile(r"(?<!\\)((?:\\\\)*)\\z")
-
-
 class EmptyMatchError(ValueError):
     """Raised when a pattern matches the empty string, which has no useful span."""
 
 
-_JAVA_NAMED_GROUP = re.compile(r"(?<!\\)\(\?<([A-Za-z][A-Za-z0-9]*)>")
+# One piece of a pattern: an escape, the opening of a set or of a group with flags or a name, or a single character.
+_PATTERN_PIECE = re.compile(r"\\.|\[\^?|\(\?[a-zA-Z-]+[:)]|\(\?<[A-Za-z][A-Za-z0-9]*>|.", re.DOTALL)
+# Escapes of letters and digits that mean the same in both dialects.
+_SHARED_ESCAPES = frozenset("dDwWsSbBAtnrfaxu123456789")
+_LINE_ENDS = r"\n\r\u0085\u2028\u2029"
+_LAST_LINE_END = r"(?=(?:\r\n|(?<!\r)\n|[\r\u0085\u2028\u2029])?\Z)"
 
 
 def python_pattern(pattern: str) -> str:
-    r"""Translate the few Java spellings that Python's ``re`` writes differently.
+    r"""Write a Java pattern for Python's ``re``, or raise ``ValueError`` where the two would differ.
 
-    ``\z`` (end of input) becomes ``\Z`` and named groups ``(?<name>...)``
-    become ``(?P<name>...)``; look-behinds ``(?<=`` and ``(?<!`` are untouched.
+    Translated: ``.`` and ``$`` (Java knows more line ends), ``\z``, ``\Z`` and named groups.  ``\b`` goes by ASCII
+    words, as in Java 19 and later.  Refused: Java's other escapes, set operations and nested sets inside ``[]``,
+    and all inline flags but ``i`` and ``s`` at the start.
     """
-    translated = _JAVA_END_OF_INPUT.sub(lambda m: m.group(1) + r"\Z", pattern)
-    return _JAVA_NAMED_GROUP.sub(r"(?P<\1>", translated)
+    found, in_set, any_character, previous = [], False, False, ""
+    for match in _PATTERN_PIECE.finditer(pattern):
+        piece = match.group()
+        if piece[0] == "\\" and len(piece) == 2 and piece[1].isascii() and piece[1].isalnum():
+            if piece in (r"\z", r"\Z") and not in_set:
+                piece = r"\Z" if piece == r"\z" else _LAST_LINE_END
+            elif piece[1] not in _SHARED_ESCAPES or pattern.startswith(r"\x{", match.start()):
+                raise ValueError(f"pattern {pattern!r} uses {piece}, which is not supported")
+        elif in_set:
+            if piece[0] == "[" or piece == previous == "&":
+                raise ValueError(f"pattern {pattern!r} nests or intersects character sets, which is not supported")
+            in_set = piece != "]" or previous[0] == "["
+        elif piece[0] == "[":
+            in_set = True
+        elif piece == ".":
+            piece = piece if any_character else f"[^{_LINE_ENDS}]"
+        elif piece == "$":
+            piece = _LAST_LINE_END
+        elif piece.startswith("(?<"):
+            piece = "(?P" + piece[2:]
+        elif piece.startswith("(?"):
+            if match.start() or not set(piece[2:-1]) <= {"i", "s"} or piece[-1] != ")":
+                raise ValueError(f"pattern {pattern!r} uses {piece}, which is not supported")
+            any_character = "s" in piece
+        found.append(piece)
+        previous = match.group()
+    return "".join(found)
 
 
 @functools.lru_cache(maxsize=512)

@@ -60,3 +60,27 @@ def test_experiment_reads_plain_text_files(spark, scratch):
         f.write('id,text\n1,"a b c d e f g"\r\n2,"x y z"\n')
     report = experiment.run_experiment(spark, [scratch, "bench_x", "whole", "true", "--text"])
     assert report.span_count == 3
+
+
+def test_jobs_without_article_ids_number_nothing(spark, sf001, monkeypatch):
+    def refuse(_):
+        raise AssertionError("articles were numbered")
+
+    monkeypatch.setattr("spanlake.operators.numbering.materialize", refuse)
+    for job in (
+        news_jobs.news_jsonl_quarantine,
+        news_jobs.news_trigram_counts_by_source,
+        news_jobs.top_trigrams,
+        news_jobs.distinct_trigram_count,
+        news_jobs.news_mentions_by_source,
+        news_jobs.entity_counts_by_source,
+        news_jobs.top_entities,
+        news_jobs.entity_sentiment,
+        news_jobs.sentiment_by_source_day,
+        wiki_jobs.wiki_dump_quarantine,
+        wiki_jobs.term_mention_ranking,
+        wiki_jobs.term_cooccurrence,
+        wiki_jobs.trigram_frequencies,
+        wiki_jobs.spans_per_article_quantiles,
+    ):
+        job(spark, sf001)

@@ -141,3 +141,22 @@ def test_group_spans_name_and_number_groups():
     assert group_spans("ab", r"a(x)?b") == []
     assert group_spans("k=v", r"(?<key>\w+)=(?<value>\w+)") == [(1, "key", 1, 2), (1, "value", 3, 4)]
     assert python_pattern(r"(?<!\w)\w+(?<=x)") == r"(?<!\w)\w+(?<=x)"
+
+
+@pytest.mark.parametrize(
+    "pattern",
+    [r"a.", r"(?s)a.", r"(?i)AB+", r"b$", r"b\z", r"b\Z", r"(?<one>a)b", r"[a-c&]+", r"[^\]a]+", r"\.", r"(?:a|b)+?c", r"(?<=a)b", r"\u0061b"],
+)
+def test_spans_agree_with_the_sql_functions(spark, pattern):
+    texts = ["ab", "a\rb", "a\u0085", "a\u2028b\n", "xb\r\n", "b\r", "ABB abc & a.c]", "aab\n\n", "b\u2029"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for row in df.selectExpr("t", f"regexp_extract_all(t, r'{pattern}', 0) m").collect():
+        assert [row.t[b - 1 : e - 1] for b, e in find_spans(row.t, pattern)] == row.m
+
+
+@pytest.mark.parametrize(
+    "pattern", [r"[a-z&&[^b]]+", r"[a[bc]]", r"\p{Lu}", r"\h+", r"\Qa.b\E", r"a(?i)b", r"(?m)^a$", r"\x{41}", r"\R", r"a\vb"]
+)
+def test_unsupported_patterns_are_refused(pattern):
+    with pytest.raises(ValueError):
+        check_pattern(pattern)

@@ -4,8 +4,10 @@ Two permutations give the whole signature.  The first scrambles the space of shi
 orders its cells, and coordinate k of a signature is the smallest rank after shifting the cells k
 places round the circle.  Documents that agree on one band of coordinates become candidates, linked
 in a star to one member of the band's group, so that a large group costs as many rows as it has
-members.  Candidate groups are then cut into blocks, and every pair of blocks is compared on the
-full shingle sets in one task, which returns only the links that hold its documents together.
+members.  Candidate groups are then cut into blocks, arranged as a tree, and each block is compared
+with its parent on the full shingle sets.  That joins most copies of a text at a cost that grows with
+their number.  Only documents still apart from the largest part of their group are compared with all
+of it, so no link is lost.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.llm import words
@@ -27,7 +29,9 @@ BAND_ROWS, BANDS = 7, 45
 _CELLS = 1 << 20
 _CHUNK = 4096
 _TEXT_BYTES = 8 << 20
-_BLOCK_DOCS, _BLOCK_SHINGLES = 512, 500_000
+_BLOCK_DOCS, _BLOCK_SHINGLES = 256, 250_000
+#: Blocks that are compared with the same parent block.
+_CHILDREN = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -124,33 +128,80 @@ def _shared(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
 
 
 def _linked(percent: int):
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        """Links between the documents of two blocks, reduced to a star for each connected group."""
-        first, last = key[1].as_py(), key[2].as_py()
+    def run(table: pa.Table) -> pa.Table:
+        """Links of all documents with those marked ``against``, reduced to a star for each connected group."""
         digests = table["digest"].to_numpy()
-        blocks = table["block"].to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        one, two = np.flatnonzero(blocks == first), np.flatnonzero(blocks == last)
-        if not len(one) or not len(two):
+        against = np.flatnonzero(table["against"].to_numpy())
+        if not len(against):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        shared = _shared([sets[i] for i in one], [sets[i] for i in two]).astype(np.int64)
+        shared = _shared(sets, [sets[i] for i in against]).astype(np.int64)
         sizes = np.array([len(s) for s in sets], np.int64)
-        union = sizes[one][:, None] + sizes[two][None, :] - shared
-        links = 100 * shared >= percent * union
-        left, right = digests[one], digests[two]
-        top = np.iinfo(np.int64).max
+        links = 100 * shared >= percent * (sizes[:, None] + sizes[against] - shared)
+        least, top = digests, np.iinfo(np.int64).max
         while True:  # the smallest digest spreads along the links until nothing changes
-            fresh_right = np.minimum(right, np.where(links, left[:, None], top).min(axis=0))
-            fresh_left = np.minimum(left, np.where(links, fresh_right[None, :], top).min(axis=1))
-            if (fresh_left == left).all() and (fresh_right == right).all():
+            reached = np.where(links, least[:, None], top).min(axis=0)
+            fresh = np.minimum(least, np.where(links, reached, top).min(axis=1))
+            if (fresh == least).all():
                 break
-            left, right = fresh_left, fresh_right
-        a, b = np.concatenate([digests[one], digests[two]]), np.concatenate([left, right])
-        return pa.table({"a": a[a != b], "b": b[a != b]})
+            least = fresh
+        return pa.table({"a": digests[digests != least], "b": least[digests != least]})
 
     return run
 
 
+def _blocks(docs: Column, shingles: Column) -> Column:
+    """How many blocks so many documents with so many shingles make."""
+    return F.ceil(F.greatest(docs / _BLOCK_DOCS, shingles / _BLOCK_SHINGLES)).cast("int")
+
+
+def _compare(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) found within every task of every candidate group."""
+    rows = sets.select("candidates", "task", "against", "digest", "shingles")
+    return rows.groupBy("candidates", "task").applyInArrow(_linked(percent), "a long, b long")
+
+
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of groups that are not yet one component: ``rest`` is true outside the group's largest component."""
+    parts = members.where("blocks > 2").join(components.withColumnRenamed("node", "digest"), "digest", "left")
+    parts = parts.withColumn("component", F.coalesce("component", "digest"))
+    sizes = parts.groupBy("candidates", "component").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    groups = (
+        sizes.groupBy("candidates")
+        .agg(F.max(F.struct("docs", "component", "shingles")).alias("main"), F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"))
+        .where("docs > main.docs")
+        .select(
+            "candidates",
+            F.col("main.component").alias("main"),
+            _blocks(F.col("docs") - F.col("main.docs"), F.col("shingles") - F.col("main.shingles")).alias("rest_blocks"),
+        )
+    )
+    return parts.join(groups, "candidates").select("digest", "rest_blocks", (F.col("component") != F.col("main")).alias("rest"))
+
+
+def _verified(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components of the documents whose full sets are similar enough."""
+    children = f"sequence(block * {_CHILDREN}, least(block * {_CHILDREN} + {_CHILDREN - 1}, blocks - 1))"
+    tasks = f"array_distinct(concat(array(block), if(block * {_CHILDREN} < blocks, {children}, array())))"
+    tree = sets.select("*", F.explode(F.expr(tasks)).alias("task"), F.lit(True).alias("against"))
+    components = stored(connected_components(_compare(tree, percent), "a", "b"), "components")
+
+    apart = stored(_apart(members, components), "apart")
+    if apart.isEmpty():
+        return components
+    # Task (block, own) compares a block of the whole group with a block of the rest.
+    placed = sets.join(apart, "digest").withColumn("own", F.pmod(F.xxhash64("digest", F.lit(1)), "rest_blocks").cast("int"))
+    whole = placed.select(
+        "*", F.expr("explode(transform(sequence(0, rest_blocks - 1), r -> bigint(block) * rest_blocks + r))").alias("task"), F.lit(False).alias("against")
+    )
+    rest = placed.where("rest").select(
+        "*", F.expr("explode(transform(sequence(0, blocks - 1), b -> bigint(b) * rest_blocks + own))").alias("task"), F.lit(True).alias("against")
+    )
+    links = _compare(whole.unionByName(rest), percent)
+    joined = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(joined.unionByName(links), "a", "b")
+
+
 def near_duplicate_groups(
     documents: DataFrame, *, id_column: str, text_column: str, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -182,14 +233,11 @@ def near_duplicate_groups(
 
     named = candidates.select(F.col("node").alias("digest"), F.col("component").alias("candidates"))
     # One row stands for all that have the same set.
-    members = stored(
-        sketch.join(named, "digest").groupBy("candidates", "digest", "n_shingles").agg(F.min("mark").alias("mark")),
-        "candidates",
-    )
-    blocks = members.groupBy("candidates").agg(
-        F.ceil(F.greatest(F.count("*") / _BLOCK_DOCS, F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int").alias("blocks")
-    )
-    wanted = members.join(blocks, "candidates").select("candidates", "digest", "blocks", "mark")
+    members = sketch.join(named, "digest").groupBy("candidates", "digest", "n_shingles").agg(F.min("mark").alias("mark"))
+    members = stored(members, "candidates")
+    blocks = members.groupBy("candidates").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    members = members.join(blocks, "candidates")
+    wanted = members.select("candidates", "digest", "blocks", "mark")
     # Only the small side is held in memory, so the texts are neither sorted nor spilled.
     sets = (
         source.select("mark", "text")
@@ -197,18 +245,8 @@ def near_duplicate_groups(
         .select("candidates", "digest", "blocks", "text")
         .mapInArrow(_packed_sets(shingle_words), "candidates long, digest long, blocks int, shingles binary")
         .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "candidates",
-            F.least("block", "other").alias("first"),
-            F.greatest("block", "other").alias("last"),
-            "block",
-            "digest",
-            "shingles",
-        )
     )
-    links = sets.groupBy("candidates", "first", "last").applyInArrow(_linked(percent), "a long, b long")
-    verified = connected_components(links, "a", "b")
+    verified = _verified(members, stored(sets, "shingles"), percent)
 
     own = sketch.where("digest is not null").groupBy("digest").agg(F.min("id").alias("least"))
     rooted = own.join(verified.withColumnRenamed("node", "digest"), "digest", "left").select(

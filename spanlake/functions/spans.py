@@ -293,12 +293,20 @@ def match_texts(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(col, F.lit(jvm_pattern(pattern)), F.lit(0))
 
 
-def covered_text(text: Column | str, begin: Column | str, end: Column | str) -> Column:
-    """The characters of ``text`` covered by a code-point span."""
-    col = F.col(text) if isinstance(text, str) else text
-    b = F.col(begin) if isinstance(begin, str) else begin
-    e = F.col(end) if isinstance(end, str) else end
-    return F.substring(col, b, e - b)
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _cut(texts: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), begins.to_pylist(), ends.to_pylist(), strict=True)
+    cut = [None if t is None or b is None else [t[i - 1 : j - 1] for i, j in zip(b, e, strict=True)] for t, b, e in rows]
+    return pa.array(cut, pa.list_(pa.string()))
+
+
+def covered_texts(text: Column | str, spans: Column) -> Column:
+    """The characters of ``text`` that each code-point span of an array covers.
+
+    All spans of a text are cut at once, before it is exploded: cutting row by row by offset would carry the text in
+    every row and read it from its start each time.
+    """
+    return _cut(text, spans["begin"], spans["end"])
 
 
 PIECE_ARRAY_TYPE = T.ArrayType(

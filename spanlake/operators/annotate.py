@@ -8,10 +8,9 @@ annotating a corpus is a map-only job; only reports that combine documents
 * Entities: every extraction rule applied independently; one entry per distinct
   (category, begin, end), ordered by begin, end and category.
 * Sentiment: per sentence, 2 plus the summed lexicon weights of its lower-case
-  ``[a-z]+`` tokens, clamped to 0..4, with a label for each value.  A lexicon
-  of bounded size travels with the sentence function and is looked up by hash
-  in the same pass that finds the sentences; a larger one is joined to the
-  exploded tokens.
+  ``[a-z]+`` tokens, clamped to 0..4, with a label for each value.  The lexicon
+  travels with the sentence function and is looked up by hash in the same pass
+  that finds the sentences.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from spanlake.functions.patterns import (
 from spanlake.functions.sentiment import SENTIMENT_ARRAY_TYPE, sentiment_function
 from spanlake.functions.spans import (
     SPAN_ARRAY_TYPE,
+    covered_texts,
     entity_struct_function,
     span_array,
 )
@@ -73,9 +73,9 @@ def sentiment_array(text: Column, weights: dict[str, int]) -> Column:
     return F.coalesce(sentiment_function(weights)(text), F.array().cast(SENTIMENT_ARRAY_TYPE))
 
 
-def locations(sentiments: Column) -> Column:
-    """The sentence spans of a sentiment array."""
-    return F.transform(sentiments, lambda s: s["location"])
+def locations(found: Column) -> Column:
+    """The spans of a sentiment or entity array."""
+    return F.transform(found, lambda s: s["location"])
 
 
 def sentence_rows(df: DataFrame, text_col: str, keys: Sequence[str]) -> DataFrame:
@@ -97,6 +97,21 @@ def entity_rows(
     )
 
 
+def entity_text_rows(
+    df: DataFrame, text_col: str, keys: Sequence[str], rules: Sequence[tuple[int, str, str]]
+) -> DataFrame:
+    """The rows of :func:`entity_rows` with the covered text as ``entity``."""
+    found = df.select(*keys, F.col(text_col).alias("_text"), entity_array(F.col(text_col), rules).alias("_found"))
+    texts = covered_texts("_text", locations(F.col("_found")))
+    return found.select(*keys, F.explode(F.arrays_zip(F.col("_found").alias("e"), texts.alias("text"))).alias("_e")).select(
+        *keys,
+        F.col("_e.e.location.begin").alias("span_begin"),
+        F.col("_e.e.location.end").alias("span_end"),
+        F.col("_e.e.category").alias("category"),
+        F.col("_e.text").alias("entity"),
+    )
+
+
 def sentiment_rows(
     df: DataFrame, text_col: str, keys: Sequence[str], lexicon: DataFrame
 ) -> DataFrame:

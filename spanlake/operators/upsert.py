@@ -17,13 +17,11 @@ row, so an id with a huge number of versions stays spread over tasks.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.session import checkpoint_dir
 from spanlake.sources import news
 
 _ORDER_FIELDS = ("arrived_at", "file_path", "line_no")
@@ -89,9 +87,3 @@ def upsert(spark: SparkSession, current_path: str | None, versions: DataFrame, n
     merged.keys.write.mode("errorifexists").parquet(f"{new_path}/keys")
     stored = ArticleTable(spark.read.parquet(f"{new_path}/current"), spark.read.parquet(f"{new_path}/keys"))
     return public_columns(stored)
-
-
-def scratch_table_path(spark: SparkSession, name: str) -> str:
-    """A fresh table folder under the shared checkpoint folder (or the warehouse folder)."""
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.intervals import contained_entities_of, overlap_pairs_of, sentence_numbers_of
 from spanlake.functions.patterns import EMAIL_PARTS_PATTERN, SENTENCE_PATTERN, SENTIMENT_TOKEN_PATTERN, TRIGRAM_PATTERN
-from spanlake.functions.spans import covered_text, entity_struct_function, match_count, match_texts, span_array
+from spanlake.functions.spans import covered_texts, entity_struct_function, match_count, match_texts, span_array
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, terms, topk, upsert
 from spanlake.plans.duckdb_sql import JSON_SPACE, TRAILING_SPACE, rule_span_sql, span_sql
 from spanlake.sources import corpus, news
 from spanlake.sources.rules import read_lexicon, read_rules, read_terms
+from spanlake.sources.tables import new_table_path, store_ingest
 
 
 
@@ -51,10 +52,12 @@ def _weights(spark: SparkSession, data_dir: str) -> dict[str, int]:
 # Ingestion and audits
 
 
-def news_jsonl_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered articles (id, content) of the valid lines; malformed lines are set aside."""
-    articles, _ = news.ingest_news(_lines(spark, data_dir))
-    return articles
+def news_jsonl_ingest(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Numbered articles (id, content) of the valid lines; malformed lines are set aside.
+
+    Both tables are stored under ``output_root``, by default a new folder under the checkpoint folder.
+    """
+    return store_ingest(*news.ingest_news(_lines(spark, data_dir)), output_root or new_table_path(spark, "news"))
 
 
 def news_jsonl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +88,16 @@ def arrival_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def news_article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per JSON article id; later arrivals replace earlier versions."""
+def news_article_upsert(
+    spark: SparkSession, data_dir: str, current_path: str | None = None, new_path: str | None = None
+) -> DataFrame:
+    """One current row per JSON article id; later arrivals replace earlier versions.
+
+    The lines are merged into the table stored at ``current_path`` (none: an empty one).  The result is stored at
+    ``new_path``, by default a new folder under the checkpoint folder.
+    """
     versions = upsert.article_versions(_lines(spark, data_dir))
-    return upsert.public_columns(upsert.merge_articles(None, versions))
+    return upsert.upsert(spark, current_path, versions, new_path or new_table_path(spark, "news_articles"))
 
 
 # Annotation
@@ -120,7 +129,7 @@ def annotate_news_articles(spark: SparkSession, data_dir: str, output_path: str
     annotated = ann.annotate(
         articles, "content", ["id"], _entity_rules(spark, data_dir), _lexicon(spark, data_dir)
     ).withColumnRenamed("id", "doc_id")
-    path = output_path or upsert.scratch_table_path(spark, "annotated_news_articles")
+    path = output_path or new_table_path(spark, "annotated_news_articles")
     annotated.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -166,10 +175,7 @@ def entity_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entity_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     articles = _articles_by_line(spark, data_dir)
-    rows = ann.entity_rows(articles, "content", ["content"], _entity_rules(spark, data_dir))
-    return rows.select(
-        "category", covered_text("content", "span_begin", "span_end").alias("entity")
-    )
+    return ann.entity_text_rows(articles, "content", [], _entity_rules(spark, data_dir)).select("category", "entity")
 
 
 def top_entities(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -197,12 +203,12 @@ def _placed_entities(spark: SparkSession, data_dir: str, articles: DataFrame, ke
     )
     with_values = base.withColumn("sentences", ann.locations(F.col("sentiments")))
     numbered = with_values.withColumn("_nos", sentence_numbers_of("sentences", "entities"))
+    texts = covered_texts("content", ann.locations(F.col("entities")))
     placed = numbered.select(
         *keys,
-        "content",
         "sentiments",
         F.explode(
-            F.arrays_zip(F.col("entities").alias("e"), F.col("_nos").alias("no"))
+            F.arrays_zip(F.col("entities").alias("e"), F.col("_nos").alias("no"), texts.alias("text"))
         ).alias("p"),
     )
     return placed.select(
@@ -214,7 +220,7 @@ def _placed_entities(spark: SparkSession, data_dir: str, articles: DataFrame, ke
         F.when(F.col("p.no").isNotNull(), F.element_at("sentiments", F.col("p.no"))["sentiment_value"]).alias(
             "sentence_value"
         ),
-        covered_text("content", "p.e.location.begin", "p.e.location.end").alias("entity"),
+        F.col("p.text").alias("entity"),
     )
 
 
@@ -298,12 +304,13 @@ def document_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_negative_sentences(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k lowest-valued sentences, ties by doc_id and span_begin, with their text."""
     scored = _sentence_values(spark, data_dir, _articles(spark, data_dir))
-    rows = scored.select("doc_id", "content", F.explode("s").alias("x")).select(
+    texts = covered_texts("content", ann.locations(F.col("s")))
+    rows = scored.select("doc_id", F.explode(F.arrays_zip("s", texts.alias("text"))).alias("x")).select(
         "doc_id",
-        F.col("x.location.begin").alias("span_begin"),
-        F.col("x.location.end").alias("span_end"),
-        F.col("x.sentiment_value").alias("sentiment_value"),
-        covered_text("content", "x.location.begin", "x.location.end").alias("sentence"),
+        F.col("x.s.location.begin").alias("span_begin"),
+        F.col("x.s.location.end").alias("span_end"),
+        F.col("x.s.sentiment_value").alias("sentiment_value"),
+        F.col("x.text").alias("sentence"),
     )
     ranked = topk.top_k(rows, [F.col("sentiment_value").asc(), F.col("doc_id").asc(), F.col("span_begin").asc()], k)
     return ranked.select("rank", "doc_id", "span_begin", "span_end", "sentiment_value", "sentence")

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanlake.operators.upsert import scratch_table_path
 from spanlake.sources.rules import read_rules, read_terms
+from spanlake.sources.tables import new_table_path
 from spanlake.streaming import news_stream as ns
 
 NEWS_FILE = "news_lines[.]parquet"
@@ -24,7 +24,7 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _root(spark: SparkSession, name: str, output_root: str | None) -> str:
-    return output_root or scratch_table_path(spark, name)
+    return output_root or new_table_path(spark, name)
 
 
 def news_stream_ingest(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from spanlake.operators import approx, split, terms
 from spanlake.plans.duckdb_sql import rule_span_sql, span_sql
 from spanlake.sources import wiki
 from spanlake.sources.rules import read_rules, read_terms
+from spanlake.sources.tables import new_table_path, store_ingest
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +45,13 @@ def wiki_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return wiki.validate_lines(_lines(spark, data_dir))
 
 
-def wiki_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered articles (id, title, text); malformed lines are set aside, not fatal."""
-    articles, _ = wiki.ingest_dump(_lines(spark, data_dir), mode="flag")
-    return articles
+def wiki_dump_ingest(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Numbered articles (id, title, text); malformed lines are set aside, not fatal.
+
+    Both tables are stored under ``output_root``, by default a new folder under the checkpoint folder.
+    """
+    tables = wiki.ingest_dump(_lines(spark, data_dir), mode="flag")
+    return store_ingest(*tables, output_root or new_table_path(spark, "wiki"))
 
 
 def wiki_dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

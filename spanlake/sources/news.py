@@ -200,9 +200,3 @@ def redelivery_report(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("line_no").alias("lines"),
     ).withColumn("redelivered", F.col("rows") - F.col("lines"))
-
-
-def write_ingest(articles: DataFrame, quarantine: DataFrame, article_path: str, quarantine_path: str) -> None:
-    """Store the article and quarantine tables as Parquet."""
-    articles.write.mode("errorifexists").parquet(article_path)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)

@@ -122,9 +122,3 @@ def wiki_articles(lines: DataFrame) -> DataFrame:
     """Articles of the valid lines (malformed lines skipped): id, title, text."""
     articles, _ = ingest_dump(lines, mode="flag")
     return articles
-
-
-def write_ingest(articles: DataFrame, quarantine: DataFrame, article_path: str, quarantine_path: str) -> None:
-    """Store the article and quarantine tables as Parquet."""
-    articles.write.mode("errorifexists").parquet(article_path)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)

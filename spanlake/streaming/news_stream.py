@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlake.functions.patterns import TRIGRAM_PATTERN
-from spanlake.functions.spans import covered_text, match_count
+from spanlake.functions.spans import match_count
 from spanlake.operators import annotate as ann
 from spanlake.operators import terms as term_ops
 from spanlake.sources import news
@@ -182,7 +182,7 @@ def start_entity_alerts(
 ) -> StreamingQuery:
     """Append contact-like entity mentions (e-mail, phone, IP) as lines arrive."""
     contact_rules = [r for r in rules if r[1] in CONTACT_CATEGORIES]
-    rows = ann.entity_rows(_articles(stream), "content", ["file_path", "line_no", "source", "content"], contact_rules)
+    rows = ann.entity_text_rows(_articles(stream), "content", ["file_path", "line_no", "source"], contact_rules)
     alerts = rows.select(
         "file_path",
         "line_no",
@@ -190,7 +190,7 @@ def start_entity_alerts(
         "category",
         "span_begin",
         "span_end",
-        covered_text("content", "span_begin", "span_end").alias("entity"),
+        "entity",
     )
     writer = (
         alerts.writeStream.outputMode("append")

@@ -175,7 +175,7 @@ def test_arrival_lag(spark, folder):
     assert rows(news_jobs.arrival_lag_by_source(spark, folder)) == expected
 
 
-def test_article_upsert(spark, folder):
+def test_article_upsert(spark, folder, scratch):
     versions = defaultdict(list)
     for r in brute.news_lines(folder):
         if r["cls"] in ("string", "number", "boolean", "null"):
@@ -186,7 +186,22 @@ def test_article_upsert(spark, folder):
     for jid, vs in versions.items():
         cur = max(vs, key=lambda r: (r["arrived_at"], r["file_path"], r["line_no"]))
         expected.append((jid, cur["source"], cur["arrived_at"], brute.content_text(cur["value"]), len(vs)))
-    assert rows(news_jobs.news_article_upsert(spark, folder)) == srt(expected)
+    assert rows(news_jobs.news_article_upsert(spark, folder, new_path=f"{scratch}/first")) == srt(expected)
+    # Merging the same lines into the stored table again changes nothing.
+    again = news_jobs.news_article_upsert(spark, folder, f"{scratch}/first", f"{scratch}/second")
+    assert rows(again) == srt(expected)
+
+
+def test_ingests_store_articles_and_quarantine(spark, folder, scratch):
+    ingests = (
+        (news_jobs.news_jsonl_ingest, news_jobs.news_jsonl_quarantine),
+        (wiki_jobs.wiki_dump_ingest, wiki_jobs.wiki_dump_quarantine),
+    )
+    for number, (ingest, quarantine) in enumerate(ingests):
+        root = f"{scratch}/{number}"
+        articles = rows(ingest(spark, folder, root))
+        assert articles and articles == rows(spark.read.parquet(f"{root}/articles"))
+        assert rows(spark.read.parquet(f"{root}/quarantine")) == rows(quarantine(spark, folder))
 
 
 def test_annotated_articles(spark, folder, scratch):

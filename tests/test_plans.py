@@ -3,6 +3,7 @@
 import pytest
 
 from spanlake.plans import corpus_jobs, experiment, news_jobs, wiki_jobs
+from spanlake.sources import wiki
 
 
 def plan_text(df) -> str:
@@ -24,7 +25,10 @@ def test_variant_filter_reaches_the_scan(spark, sf001):
 
 def test_windows_over_data_are_partitioned(spark, sf001):
     # The only unpartitioned windows rank per-partition offsets or the bounded term list.
-    for job in (news_jobs.sentence_spans, wiki_jobs.wiki_dump_ingest, corpus_jobs.number_corpus_lines):
+    def wiki_articles(session, folder):
+        return wiki.wiki_articles(session.read.parquet(f"{folder}/wiki_dump_lines.parquet"))
+
+    for job in (news_jobs.sentence_spans, wiki_articles, corpus_jobs.number_corpus_lines):
         text = plan_text(job(spark, sf001))
         for line in text.splitlines():
             if "Window [" in line and "PARTITION BY" not in line.upper():

@@ -32,6 +32,12 @@ from spanlake.operators import terms as term_ops
 from spanlake.sources import news
 
 NEWS_SCHEMA = "file_path string, line_no bigint, source string, arrived_at timestamp, line string"
+#: What the jobs append; given when the tables are read, because a stream without rows leaves no file to infer it from.
+INGEST_SCHEMA = "file_path string, line_no bigint, source string, content string, line string, reason string, kind string"
+ALERT_SCHEMA = (
+    "file_path string, line_no bigint, source string, category string, span_begin int, span_end int, entity string"
+)
+WINDOW_SCHEMA = "source string, window_start timestamp, window_end timestamp, articles bigint"
 CONTACT_CATEGORIES = ("EMAIL", "PHONE", "IP")
 
 
@@ -93,13 +99,13 @@ def start_ingest(
 
 def ingested_articles(spark: SparkSession, output_root: str) -> DataFrame:
     """The article rows written by :func:`start_ingest`."""
-    table = spark.read.parquet(f"{output_root}/ingest")
+    table = spark.read.schema(INGEST_SCHEMA).parquet(f"{output_root}/ingest")
     return table.where(F.col("kind") == "article").select("file_path", "line_no", "source", "content")
 
 
 def quarantined_lines(spark: SparkSession, output_root: str) -> DataFrame:
     """The malformed lines written by :func:`start_ingest`, with their reason."""
-    table = spark.read.parquet(f"{output_root}/ingest")
+    table = spark.read.schema(INGEST_SCHEMA).parquet(f"{output_root}/ingest")
     return table.where(F.col("kind") == "quarantine").select("file_path", "line_no", "line", "reason")
 
 
@@ -203,7 +209,7 @@ def start_entity_alerts(
 
 def entity_alerts(spark: SparkSession, output_root: str) -> DataFrame:
     """The alert table written by :func:`start_entity_alerts`."""
-    return spark.read.parquet(f"{output_root}/alerts")
+    return spark.read.schema(ALERT_SCHEMA).parquet(f"{output_root}/alerts")
 
 
 def start_windowed_counts(
@@ -242,4 +248,4 @@ def start_windowed_counts(
 
 def windowed_counts(spark: SparkSession, output_root: str) -> DataFrame:
     """The closed windows written by :func:`start_windowed_counts`."""
-    return spark.read.parquet(f"{output_root}/windows")
+    return spark.read.schema(WINDOW_SCHEMA).parquet(f"{output_root}/windows")

@@ -178,3 +178,20 @@ def test_stream_jobs_read_single_files_and_folders_of_parts(spark, scratch, file
         next(Path(f"{scratch}/one").glob("part-*")).rename(table)
     got = stream_jobs.news_stream_ingest(spark, scratch, f"{scratch}/out")
     assert got.count() == 5
+
+
+def test_stream_jobs_over_an_empty_table_return_empty_tables(spark, sf001, scratch):
+    from spanlake.plans import stream_jobs
+
+    _all_lines(spark).limit(0).write.parquet(f"{scratch}/news_lines.parquet")
+    for name in ("watch_terms", "span_rules"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    for job in (
+        stream_jobs.news_stream_ingest,
+        stream_jobs.stream_trigram_counts_by_source,
+        stream_jobs.hourly_mentions_by_arrival,
+        stream_jobs.stream_entity_alerts,
+        stream_jobs.late_news_windowed_counts,
+    ):
+        found = job(spark, scratch, f"{scratch}/{job.__name__}")
+        assert found.columns and found.count() == 0

@@ -13,6 +13,7 @@ from spanlake.llm import (
     chat,
     decontamination,
     language,
+    licenses,
     near_duplicates,
     personal_data,
     repeated_passages,
@@ -23,6 +24,9 @@ from spanlake.llm.storage import new_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
+#: Labels of licences that are told by name alone, and the names.
+LICENSE_NAMES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -135,3 +139,31 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations with legal turns, rendered for training."""
     found = chat.format_conversations(table(spark, data_dir, "conversations"))
     return found.withColumnRenamed("conversation", "conv_id")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names or quotes, and the share of its words that belongs to such wording."""
+    templates = [*LICENSE_NAMES, *licenses.TEMPLATES]
+    found = licenses.find_licenses(table(spark, data_dir, "documents"), templates, carry=["doc_id"])
+    names = ", ".join(f"'{name}'" for _, name in LICENSE_NAMES)
+    named = found.withColumn("named", F.expr(f"filter(license_spans, s -> s.template in ({names}))"))
+
+    def labels(spans: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(f"{spans}.label")), ",")
+
+    # Spans are in order of begin: each adds the words beyond the furthest end before it.
+    covered = F.expr(
+        "aggregate(license_spans, struct(0L as words, 0L as upto), (a, s) -> struct("
+        "a.words + greatest(s.end - greatest(s.begin, a.upto), 0L) as words, greatest(a.upto, s.end) as upto), a -> a.words)"
+    )
+    return named.select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min("named.begin").alias("first_word"),
+        F.array_max("named.begin").alias("last_word"),
+        labels("named").alias("base_labels"),
+        labels("license_spans").alias("labels"),
+        F.when(F.col("n_words") > 0, covered / F.col("n_words")).otherwise(0.0).alias("score"),
+        "license_spans",
+    )

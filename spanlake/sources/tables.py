@@ -19,3 +19,10 @@ def store_ingest(articles: DataFrame, quarantine: DataFrame, root: str) -> DataF
     quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine")
     articles.write.mode("errorifexists").parquet(f"{root}/articles")
     return articles.sparkSession.read.schema(articles.schema).parquet(f"{root}/articles")
+
+
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` in a new folder under the checkpoint folder and read it back, so that nothing before it runs again."""
+    path = new_table_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ size; each block is broadcast and adds its findings to those of the blocks befor
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -160,7 +161,9 @@ def mark_contamination(
     carry = documents.columns if carry is None else carry
     spark = documents.sparkSession
     state = "`n_words` bigint, `hit_spans` array<int>, `items` array<bigint>"
-    names = {"text": "__text", "spans": "hit_spans", "items": "items"}
+    taken = {c.lower() for c in documents.columns}
+    working = next(name for name in (f"text_{n}" for n in count()) if name not in taken)
+    names = {"text": working, "spans": "hit_spans", "items": "items"}
     found = documents.select(
         *(F.col(f"`{c}`") for c in carry if c not in ("n_words", "hit_spans", "items", "n_hit", "contaminated")),
         F.col(f"`{text_column}`").alias(names["text"]),

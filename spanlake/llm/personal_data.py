@@ -1,16 +1,19 @@
 """Personal data: generous candidate patterns, boosted trees over format and context, calibrated thresholds.
 
 The plain patterns of each kind miss data that stands next to other data: a card number right after a phone number
-reads as one long number that fits neither.  So looser patterns also propose overlapping candidates, and a small
-gradient-boosted model decides which of them to redact.  It learns from the corpus itself: a candidate that would
-pass the plain pattern on its own, with free space around it, is a positive example, any other is a negative one.
+reads as one long number that fits neither.  They also miss other ways to write a value, such as ``name (at) host (dot) org``.
+So looser patterns propose candidates, which may overlap, and a small gradient-boosted model decides which of them to redact.
+It learns from the corpus itself.  A candidate is a positive example if its value, written plainly, is valid and what stands
+around it does not speak against it; a phone number without a country code also needs a word such as "call" before it.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +24,17 @@ from pyspark.sql import functions as F
 
 from spanlake.llm import words
 from spanlake.llm.columns import TEXT_BYTES, lists, with_computed
+from spanlake.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
 
-#: Candidates that the model is fitted on and calibrated with, at most.
-TRAINING_CANDIDATES = 20_000
-#: Share of true personal data among the calibration candidates above a kind's threshold.
+#: Candidates of each kind and label that the model is fitted on, at most; all of them set the thresholds.
+TRAINING_CANDIDATES = 3_000
+#: Share of true personal data among the candidates above a kind's threshold.
 PRECISION = 0.99
+_SCORE_STEPS = 1_000
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
-_LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _PLAIN = {
     # A match can only begin where a number begins; saying so keeps long numbers from being read again and again.
@@ -41,9 +45,12 @@ _PLAIN = {
 _LOOSE = {
     "email": [re.compile(r"(?<![\w.%+-])[\w.%+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+", re.ASCII)],
     "ip": [re.compile(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}")],
-    "card": [re.compile(r"[0-9]{12,19}"), re.compile(r"[0-9]{4}(?:[ .-][0-9]{4}){2}[ .-][0-9]{3,4}")],
-    "phone": [re.compile(r"(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}")],
+    # Looking ahead leaves the text unread, so that candidates of one pattern can overlap.
+    "card": [re.compile(r"(?<![0-9])(?=([0-9]{12,19}))"), re.compile(r"(?<![0-9])(?=([0-9]{4}(?:[ .-][0-9]{4}){2}[ .-][0-9]{3,4}))")],
+    "phone": [re.compile(r"(?<![0-9+])(?=((?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}))")],
 }
+_AT, _DOT = re.compile(r" ?(?:@|\(at\)|\[at\]) ?"), re.compile(r" ?(?:\.|\(dot\)|\[dot\]) ?")
+_CALLING = re.compile(r"\b(?:phone|call|tel|telephone|mobile|cell|fax|dial|contact)\b", re.IGNORECASE)
 _WORTH_READING = np.zeros(256, np.int64)
 _WORTH_READING[[*b"0123456789@"]] = 1
 _WORTH_READING[[*b"(["]] = 1
@@ -92,7 +99,7 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
 
 def _candidates(text: str) -> list[tuple[int, int, str]]:
     """Everything that looks remotely like personal data; candidates may overlap."""
-    found = [(m.start(), m.end(), k) for k, patterns in _LOOSE.items() for p in patterns for m in p.finditer(text)]
+    found = [(*m.span(p.groups), k) for k, patterns in _LOOSE.items() for p in patterns for m in p.finditer(text)]
     return sorted(set(found))
 
 
@@ -114,15 +121,20 @@ def _features(text: str, start: int, end: int, kind: str) -> list[float]:
         float(any(c in before for c in "=\"'#/")),
         float(sum(not c.isalnum() for c in inside)),
         float(len(parts[-1])),
+        float(bool(_CALLING.search(text, max(0, start - 24), start))),
     ]
 
 
 def _example(text: str, start: int, end: int, kind: str) -> bool:
-    """Whether the candidate would pass as plain personal data if it stood alone."""
-    inside = text[start:end]
-    matched = next(_emails(inside), None) == (0, len(inside)) if kind == "email" else _PLAIN[kind].fullmatch(inside)
-    touching = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
-    return bool(matched) and _valid(kind, inside) and not touching
+    """Whether the candidate's value is valid personal data, however it is written, and stands alone."""
+    value = text[start:end]
+    if text[start - 1 : start].isalnum() or text[end : end + 1].isalnum():
+        return False
+    if kind == "email":
+        value = _DOT.sub(".", _AT.sub("@", value))
+        return next(_emails(value), None) == (0, len(value))
+    named = kind != "phone" or "+" in value or bool(_CALLING.search(text, max(0, start - 24), start))
+    return named and _valid(kind, value)
 
 
 @dataclass
@@ -172,41 +184,60 @@ def _trees(model: GBTClassificationModel) -> list[tuple[float, Tree]]:
     ]
 
 
-def train(documents: DataFrame, *, text_column: str = "text", candidates: int = TRAINING_CANDIDATES) -> Redactor:
-    """Fit and calibrate the model on at most ``candidates`` candidates of the documents.
-
-    One in four is kept back to set the thresholds.  Without examples of both classes there is no model, and only
-    plain personal data is found.
-    """
+def _all_candidates(documents: DataFrame, text_column: str) -> DataFrame:
+    """Features (values) and label of every candidate, and a hash to draw samples by."""
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.batch_slices(batches, "text", TEXT_BYTES // 16):
             rows = [(t, *c) for t in batch["text"].to_pylist() if t for c in _candidates(t)]
             features = pa.array([_features(*r) for r in rows], pa.list_(pa.float64()))
             labels = pa.array([float(_example(*r)) for r in rows], pa.float64())
-            yield pa.RecordBatch.from_arrays([features, labels], names=["values", "label"])
-
-    found = documents.select(F.col(text_column).alias("text")).mapInArrow(examples, "values array<double>, label double")
-    sample = found.limit(candidates).toArrow()
-    values = np.array(sample["values"].to_pylist(), float).reshape(sample.num_rows, -1)
-    labels = sample["label"].to_numpy()
-    held = np.arange(len(labels)) % 4 == 3
-    if len(set(labels[~held])) < 2:
+            marks = pa.array([zlib.crc32(f"{start} {text[max(0, start - 50) : end + 50]}".encode()) for text, start, end, _ in rows], pa.int64())
+            yield pa.RecordBatch.from_arrays([features, labels, marks], names=["values", "label", "mark"])
+
+    found = documents.select(F.col(f"`{text_column}`").alias("text")).mapInArrow(run, "values array<double>, label double, mark long")
+    return stored(found, "candidates")
+
+
+def _thresholds(candidates: DataFrame, redactor: Redactor) -> dict[str, float]:
+    """For each kind the lowest score above which enough of all candidates are positive examples."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                values = np.stack(batch["values"].to_numpy(zero_copy_only=False))
+                steps = np.floor(redactor.scores(values) * _SCORE_STEPS).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(values[:, 0].astype(np.int64)), pa.array(steps), batch["label"]], names=["kind", "step", "label"])
+
+    scored = candidates.select("values", "label").mapInArrow(run, "kind long, step long, label double")
+    counts = scored.groupBy("kind", "step").agg(F.count("*").alias("all"), F.sum("label").alias("true"))
+    found, sums = {}, {}
+    for row in sorted(counts.collect(), key=lambda r: -r["step"]):  # at most a row for each kind and step
+        seen, true = sums.get(row["kind"], (0, 0.0))
+        sums[row["kind"]] = seen, true = seen + row["all"], true + row["true"]
+        if true >= PRECISION * seen:
+            found[KINDS[row["kind"]]] = max(0.5, row["step"] / _SCORE_STEPS)
+    return found
+
+
+def train(documents: DataFrame, *, text_column: str = "text", candidates: int = TRAINING_CANDIDATES) -> Redactor:
+    """Fit the model on at most ``candidates`` examples of each kind and label, and set its thresholds by all of them.
+
+    The examples are drawn by a hash of the candidate and its surroundings.  Without examples of both labels, as in an empty
+    table, there is no model, and only plain personal data is found.
+    """
+    found = _all_candidates(documents, text_column)
+    classes = found.select(F.col("values")[0].alias("kind"), "label").distinct().collect()  # at most two for each kind
+    if len({row["label"] for row in classes}) < 2:
         return Redactor([], {})
-    learned = documents.sparkSession.createDataFrame(sample.filter(pa.array(~held))).select(
-        array_to_vector("values").alias("features"), "label"
-    )
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(learned.coalesce(1).cache())
+    samples = [
+        found.where((F.col("values")[0] == row["kind"]) & (F.col("label") == row["label"])).orderBy("mark", "values").limit(candidates)
+        for row in classes
+    ]
+    learned = reduce(DataFrame.unionByName, samples).select(array_to_vector("values").alias("features"), "label")
+    model = GBTClassifier(maxIter=8, maxDepth=4, seed=1).fit(learned.coalesce(1).cache())
     redactor = Redactor(_trees(model), {})
-    scores = redactor.scores(values)
-    for number, kind in enumerate(KINDS):
-        own = held & (values[:, 0] == number)
-        order = np.argsort(-scores[own])
-        ranked, truth = scores[own][order], labels[own][order]
-        good = np.flatnonzero(np.cumsum(truth) >= PRECISION * np.arange(1, len(truth) + 1))
-        whole = [i for i in good if i + 1 == len(ranked) or ranked[i + 1] < ranked[i]]
-        if whole:
-            redactor.thresholds[kind] = max(0.5, float(ranked[whole[-1]]))
+    redactor.thresholds.update(_thresholds(found, redactor))
     return redactor
 
 
@@ -225,7 +256,9 @@ def _spans(texts: pa.Array, redactor: Redactor) -> list[list[tuple[int, int, str
     if proposals:
         scores = redactor.scores(np.array([p[2] for p in proposals]))
         chosen = [i for i, p in enumerate(proposals) if scores[i] >= redactor.thresholds.get(p[1][2], 2)]
-        for i in sorted(chosen, key=lambda i: (-scores[i], proposals[i][1][0] - proposals[i][1][1])):
+        # Of candidates that overlap, the first in this order stays: valid values, then high scores, then long spans.
+        texts_of = {i: texts[int(proposals[i][0])].as_py()[slice(*proposals[i][1][:2])] for i in chosen}
+        for i in sorted(chosen, key=lambda i: (not _valid(proposals[i][1][2], texts_of[i]), -scores[i], -len(texts_of[i]))):
             row, (start, end, kind), _ = proposals[i]
             if all(end <= s or start >= e for s, e, _, _ in found[row]):
                 found[row].append((start, end, kind, False))

@@ -22,10 +22,11 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near-duplicates, by five-word shingles."""
-    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "documents")
-    groups = near_duplicates.near_duplicate_groups(numbered, id_column="row_number", text_column="text")
-    kept = groups.where("kept").select(F.col("id").alias("row_number"))
-    return numbered.join(kept, "row_number", "left_semi").select(*docs.columns)
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("number"), row, F.col("text")), "documents")
+    groups = near_duplicates.near_duplicate_groups(numbered, id_column="number", text_column="text")
+    kept = groups.where("kept").select(F.col("id").alias("number"))
+    return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ are parsed on the JVM with ``try_parse_json`` into a variant; the top-level
                 the JSON type of ``content``
 
 A line is an article when content is a string, number, boolean or null; the
-content value is the unescaped string, the number or boolean as text, or null.
+content value is the unescaped string, the number or boolean as text, or null: an
+integer keeps all its digits, any other number is written as a 64-bit float.
+A line in which an object repeats a key is invalid.
 One leading U+FEFF is ignored.
 """
 
@@ -27,8 +29,6 @@ from spanlake.operators.numbering import number_rows
 NEWS_COLUMNS = ("file_path", "line_no", "source", "arrived_at", "line")
 ARTICLE_CLASSES = ("string", "number", "boolean", "null")
 _JSON_SPACE = " \t\r\n"
-# Follows the line's value when a line is parsed as the first item of an array.
-_END_MARK = "end of line"
 # Publication times are ISO text in UTC with second precision.
 _ISO_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 
@@ -91,7 +91,9 @@ def with_line_class(lines: DataFrame, line_col: str = "line") -> DataFrame:
     variant in a second projection, and the variant itself is not kept.
     """
     text = without_bom(F.col(line_col))
-    framed = F.concat(F.lit("["), text, F.lit(f', "{_END_MARK}"]'))
+    # Follows the line's value when the line is parsed as the first item of an array; no line holds its own hash.
+    end_mark = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(', "'), end_mark, F.lit('"]'))
     parsed = (
         lines.withColumn("_trimmed", F.trim(text, F.lit(_JSON_SPACE)))
         .withColumn("_framed", F.try_parse_json(framed))
@@ -101,7 +103,7 @@ def with_line_class(lines: DataFrame, line_col: str = "line") -> DataFrame:
     trimmed = F.col("_trimmed")
     top = _json_type(variant)
     # The line was parsed inside an array, before a mark: the mark comes second only after exactly one value.
-    single = F.coalesce(F.try_variant_get("_framed", "$[1]", "string") == _END_MARK, F.lit(False))
+    single = F.coalesce(F.try_variant_get("_framed", "$[1]", "string") == end_mark, F.lit(False))
     content = F.try_variant_get(variant, "$.content", "variant")
     line_class = (
         F.when(trimmed == "", F.lit("blank"))
@@ -110,11 +112,14 @@ def with_line_class(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(content.isNull(), F.lit("missing"))
         .otherwise(_json_type(content))
     )
+    # A variant drops the zeros of 5.0 and the last digits of very long integers; this function keeps them.
+    number = F.trim(F.get_json_object(text, "$.content"), F.lit('"'))
+    value = F.when(line_class == "number", number).otherwise(F.try_variant_get(variant, "$.content", "string"))
     is_object = (trimmed != "") & variant.isNotNull() & single & (top == "object")
     classified = parsed.select(
         *[c for c in lines.columns],
         line_class.alias("line_class"),
-        F.when(line_class.isin(*ARTICLE_CLASSES), F.try_variant_get(variant, "$.content", "string")).alias("content"),
+        F.when(line_class.isin(*ARTICLE_CLASSES), value).alias("content"),
         F.when(is_object, published_at(variant)).alias("published"),
         F.when(is_object, published_day(variant)).alias("published_day"),
         F.when(is_object, json_id(variant)).alias("json_id"),
@@ -151,7 +156,8 @@ def ingest_news(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Articles ``(id, content)`` and the quarantine of malformed lines with their reason."""
     numbered = numbered_lines(lines)
     valid = F.col("line_class").isin(*ARTICLE_CLASSES)
-    return numbered.where(valid).select("id", "content"), malformed_lines(lines)
+    malformed = numbered.where(~valid).select("file_path", "line_no", "line", F.col("line_class").alias("reason"))
+    return numbered.where(valid).select("id", "content"), malformed
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:

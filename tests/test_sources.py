@@ -137,3 +137,14 @@ def test_variants_without_lines_are_counted_as_zero(spark, scratch):
         f"{scratch}/corpus_files.parquet"
     )
     assert rows(corpus_jobs.trigram_experiment(spark, scratch)) == [("t", "split", 0), ("t", "whole", 1), ("u", "whole", 0)]
+
+
+def test_numbers_and_values_after_an_article(spark):
+    """Numbers in many notations, and lines with a second value after the object; made up for the test."""
+    long_integer = "1234567890" * 5
+    written = {"5.0": "5.0", "100.0": "100.0", "1.50": "1.5", "1.5e3": "1500.0", "1e7": "1.0E7", "-7": "-7", long_integer: long_integer}
+    lines = [f'{{"id": "a", "content": {number}}}' for number in written]
+    lines += ['{"content":"a"}, "end of line"', '{"content":"a"} {"content":"b"}', '{"content":"5.0"}']
+    found = news.with_line_class(spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "place int, line string"))
+    rows = [(r.line_class, r.content) for r in found.orderBy("place").collect()]
+    assert rows == [("number", text) for text in written.values()] + [("invalid", None), ("invalid", None), ("string", "5.0")]

@@ -232,9 +232,9 @@ def near_duplicate_groups(
     candidates = connected_components(keys.join(hubs, "key").select("digest", "hub"), "digest", "hub")
 
     named = candidates.select(F.col("node").alias("digest"), F.col("component").alias("candidates"))
-    # One row stands for all that have the same set.
-    members = sketch.join(named, "digest").groupBy("candidates", "digest", "n_shingles").agg(F.min("mark").alias("mark"))
-    members = stored(members, "candidates")
+    # One row stands for all that have the same set; copies are reduced where they are read.
+    texts = sketch.where("digest is not null").groupBy("digest", "n_shingles").agg(F.min("mark").alias("mark"))
+    members = stored(texts.join(named, "digest").select("candidates", "digest", "n_shingles", "mark"), "candidates")
     blocks = members.groupBy("candidates").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     members = members.join(blocks, "candidates")
     wanted = members.select("candidates", "digest", "blocks", "mark")

@@ -36,8 +36,46 @@ BOILERPLATE = frozenset(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related "
     "replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that only place or size the thing that a name such as ``site-footer`` or ``share-buttons`` stands for.
+LAYOUT = frozenset(
+    "area bar block body bottom box button buttons container content form global inner item items left link links list main "
+    "page post posts primary right secondary section site text top wrap wrapper".split()
+)
 _SPLIT = re.compile(r"[^a-z]+")
 
+#: Elements that end an open paragraph.
+_AFTER_PARAGRAPH = (
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr "
+    "main menu nav ol p pre section table ul"
+).split()
+#: An end tag inside one of these never closes an element outside it, unless it belongs to the table itself.
+_SCOPES = frozenset("button caption object table td template th".split())
+_TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+#: Start tags that close open elements by themselves: what they close, and the elements beyond which they do not look.
+_CLOSES = {
+    **{tag: (frozenset(["p"]), _SCOPES) for tag in _AFTER_PARAGRAPH},
+    "li": (frozenset(["li"]), frozenset(["ol", "ul", "menu"])),
+    **dict.fromkeys(["dd", "dt"], (frozenset(["dd", "dt"]), frozenset(["dl"]))),
+    **dict.fromkeys(["td", "th"], (frozenset(["td", "th"]), frozenset(["tr", "table"]))),
+    "tr": (frozenset(["tr"]), frozenset(["table"])),
+    **dict.fromkeys(["tbody", "tfoot", "thead"], (frozenset(["tbody", "tfoot", "thead"]), frozenset(["table"]))),
+}
+
+
+def named_parts(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """What an element's class, id and role names say it is: ``article`` or words of ``BOILERPLATE``.
+
+    A name counts as a whole.  ``related-posts`` is a list of related pages, ``related-work`` is not.
+    """
+    found: set[str] = set()
+    for attribute, value in attrs:
+        if attribute in ("class", "id", "role"):
+            for name in (value or "").lower().split():
+                words = {*_SPLIT.split(name)} - LAYOUT - {""}
+                if words == {"article"} or words & BOILERPLATE and words <= BOILERPLATE | {"article"}:
+                    found |= words if words == {"article"} else words & BOILERPLATE
+    return found
+
 
 @dataclass
 class Line:
@@ -61,15 +99,25 @@ class _Reader(HTMLParser):
             if text:
                 self.lines.append(Line(text, bool(self.open) and self.open[-1][2]))
 
+    def _close(self, closed: frozenset[str], within: frozenset[str]) -> None:
+        for place in range(len(self.open) - 1, -1, -1):
+            if self.open[place][0] in closed:
+                del self.open[place:]
+                return
+            if self.open[place][0] in within:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
+        if tag in _CLOSES:
+            self._close(*_CLOSES[tag])
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
         ignored, article = self.open[-1][1:] if self.open else (False, False)
-        marks = {w for name, value in attrs if name in ("class", "id", "role") for w in _SPLIT.split((value or "").lower())}
+        marks = named_parts(attrs)
         entering = tag in ("article", "main") or "article" in marks and tag == "div"
         banner = tag == "header" and not article
         ignored = ignored or tag in IGNORED or banner or (tag not in ("html", "body", "article", "main") and bool(marks & BOILERPLATE))
@@ -78,10 +126,7 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_line()
-        for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
-                del self.open[place:]
-                break
+        self._close(frozenset([tag]), frozenset(["table"]) if tag in _TABLE_PARTS else _SCOPES)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
@@ -122,12 +167,16 @@ def shared_lines(one: list[str], two: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], nearest: list[Line] | None) -> str:
-    """The page's lines without what it shares with the nearest page, outside its article."""
+def repeats(lines: list[Line], shared: set[int]) -> bool:
+    """Whether the shared lines are most of a page: then the other page is a copy and says nothing about the site."""
+    return 5 * sum(len(lines[at].text) for at in shared) >= 4 * sum(len(line.text) for line in lines)
+
+
+def main_text(lines: list[Line], others: list[list[Line]]) -> str:
+    """The page's lines without what it shares with the first of ``others`` that is no copy of it, outside its article."""
     has_article = any(line.in_article for line in lines)
-    shared = shared_lines([s.text for s in lines], [s.text for s in nearest]) if nearest else set()
-    if len(shared) == len(lines):
-        shared = set()  # the same page under another address says nothing about the site
+    found = (shared_lines([s.text for s in lines], [s.text for s in other]) for other in others)
+    shared = next((s for s in found if not repeats(lines, s)), set())
     kept = [line.text for at, line in enumerate(lines) if line.in_article or not (has_article or at in shared)]
     return "\n".join(kept)
 
@@ -155,12 +204,16 @@ def extract_articles(pages: DataFrame, *, id_column: str = "page_id", url_column
                 own, url, host, path, html = (batch[name][row].as_py() for name in ("id", "url", "host", "path", "html"))
                 yield own, url, host, path or "", text_lines(html or "")
 
-    def nearest(page: tuple, others: list[tuple | None]) -> list[Line] | None:
+    def nearest(page: tuple, others: list[tuple | None]) -> list[list[Line]]:
         near = [other for other in others if other and page[2] and other[2] == page[2]]
-        return max(near, key=lambda o: len(commonprefix([page[3], o[3]])))[4] if near else None
+        return [o[4] for o in sorted(near, key=lambda o: -len(commonprefix([page[3], o[3]])))]
+
+    def copied(page: tuple, other: tuple | None) -> bool:
+        return bool(other) and repeats(page[4], shared_lines([s.text for s in page[4]], [s.text for s in other[4]]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, rows, size = None, [], 0
+        # ``apart`` is the last page before a run of copies, so that each of them still meets another text.
+        apart, before, rows, size = None, None, [], 0
 
         def batch() -> pa.RecordBatch:
             ids, urls, texts = zip(*rows, strict=True)
@@ -171,12 +224,14 @@ def extract_articles(pages: DataFrame, *, id_column: str = "page_id", url_column
         page = next(pages_read, None)
         while page:
             after = next(pages_read, None)
-            text = main_text(page[4], nearest(page, [before, after]))
+            text = main_text(page[4], nearest(page, [before, after, apart]))
             rows.append((page[0], page[1], text))
             size += len(text)
             if size > 1 << 22:
                 yield batch()
                 rows, size = [], 0
+            if not copied(page, before):
+                apart = before
             before, page = page, after
         if rows:
             yield batch()

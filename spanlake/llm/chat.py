@@ -6,7 +6,8 @@ automaton finds the cheapest sequence of such steps.
 
 The cost of a stretch of messages between any two states is a small matrix, and matrices of neighbouring stretches
 combine to that of both.  So a conversation of any length is cut into stretches of bounded size: the first pass stores
-their matrices, the second walks each stretch between the states that the best whole path passes there.
+their matrices, the second walks each stretch between the states that the best whole path passes there.  Most
+conversations are one stretch, whose end state is known as soon as it is cut; only the others are grouped.
 """
 
 from __future__ import annotations
@@ -86,28 +87,35 @@ def repair(roles: list[int], entry: int, leave: int) -> list[tuple[int, str, int
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of consecutive messages of one conversation, numbered in order."""
+    """Stretches of consecutive messages of one conversation, numbered in order.
+
+    ``leave`` is the best last state of a conversation that is one stretch.  It is null for longer ones, and for the first
+    and last conversation of a task, which other tasks may hold parts of.
+    """
     part, number = TaskContext.get().partitionId() << 32, 0
     now, roles, texts, size = None, [], [], 0
-
-    def stretch() -> pa.RecordBatch:
-        costs = stretch_costs([ROLES.get(role or "", 0) for role in roles]).ravel().tolist()
-        columns = [[now], [part + number], [costs], [roles], [texts]]
-        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.string())]
-        names = ["conversation", "place", "costs", "roles", "texts"]
+    whole = False  # the stretch begins its conversation
+
+    def stretch(ends: bool) -> pa.RecordBatch:
+        costs = stretch_costs([ROLES.get(role or "", 0) for role in roles])
+        leave = int(costs[START].argmin()) if whole and ends else None
+        columns = [[now], [part + number], [costs.ravel().tolist()], [roles], [texts], [leave]]
+        types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.string()), pa.int64()]
+        names = ["conversation", "place", "costs", "roles", "texts", "leave"]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
 
     for batch in batches:
         for conversation, role, text in zip(*(batch[c].to_pylist() for c in ("conversation", "role", "text")), strict=True):
             if roles and (conversation != now or len(roles) >= STRETCH_MESSAGES or size >= STRETCH_CHARACTERS):
-                yield stretch()
+                yield stretch(ends=conversation != now)
+                whole = conversation != now
                 number, roles, texts, size = number + 1, [], [], 0
             now = conversation
             roles.append(role)
             texts.append(text or "")
             size += len(text or "")
     if roles:
-        yield stretch()
+        yield stretch(ends=False)
 
 
 def _best_states(key: tuple, table: pa.Table) -> pa.Table:
@@ -174,10 +182,14 @@ def format_conversations(
         F.lower(F.trim(role_column)).alias("role"),
         F.col(text_column).alias("text"),
     ).distinct()
-    schema = "conversation long, place long, costs array<long>, roles array<string>, texts array<string>"
+    schema = "conversation long, place long, costs array<long>, roles array<string>, texts array<string>, leave long"
     stretches = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_cut, schema), "stretches")
-    states = stretches.select("conversation", "place", "costs").groupBy("conversation")
+    columns = ["conversation", "part", "roles", "texts", "entry", "leave", "last"]
+    single = stretches.where("leave is not null").withColumns(
+        {"part": F.lit(0).cast("long"), "entry": F.lit(START).cast("long"), "last": F.lit(True)}
+    )
+    others = stretches.where("leave is null").drop("leave")
+    states = others.select("conversation", "place", "costs").groupBy("conversation")
     borders = states.applyInArrow(_best_states, "place long, part long, entry long, leave long, last boolean")
     rendered = "conversation long, part long, n_messages long, n_merged long, n_relabelled long, n_inserted long, transcript string"
-    joined = stretches.join(borders, "place")
-    return joined.select("conversation", "part", "roles", "texts", "entry", "leave", "last").mapInArrow(_render, rendered)
+    return single.select(columns).unionByName(others.join(borders, "place").select(columns)).mapInArrow(_render, rendered)

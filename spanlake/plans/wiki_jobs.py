@@ -16,7 +16,7 @@ from spanlake.functions.spans import match_count, match_texts
 from spanlake.operators import annotate as ann
 from spanlake.operators import approx, split, terms
 from spanlake.plans.duckdb_sql import rule_span_sql, span_sql
-from spanlake.sources import wiki
+from spanlake.sources import corpus_files, wiki
 from spanlake.sources.rules import read_rules, read_terms
 from spanlake.sources.tables import new_table_path, store_ingest
 
@@ -170,6 +170,16 @@ def split_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.split_corpus(_articles(spark, data_dir), "id", "text")
 
 
+def benchmark_corpus_build(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The articles written as benchmark text files, whole and split into sentences, and read back without headers.
+
+    The files stay under ``output_root``, by default a new folder under the checkpoint folder.
+    """
+    root = output_root or new_table_path(spark, "benchmark_corpus")
+    corpus_files.write_corpus(_articles(spark, data_dir), root)
+    return corpus_files.read_corpus(spark, root)
+
+
 def split_then_extract(spark: SparkSession, data_dir: str, pattern: str = TRIGRAM_PATTERN) -> DataFrame:
     """Matches found in each sentence on its own, reported in article offsets."""
     return split.split_then_extract(split_corpus(spark, data_dir), "id", pattern)
@@ -281,6 +291,18 @@ SPLIT_CORPUS_SQL = f"""
 SELECT id, CAST(match_no AS INTEGER) AS sentence_no, span_begin AS sentence_begin, m AS text FROM ({_SENTENCES_SQL})
 """
 
+_FLAT_TEXTS_SQL = f"""
+SELECT id, replace(replace(text, chr(13), ' '), chr(10), ' ') AS text FROM ({WIKI_DUMP_INGEST_SQL})
+"""
+
+BENCHMARK_CORPUS_BUILD_SQL = f"""
+SELECT 'whole' AS split, id AS article_id, 0 AS sentence_no, id || ',"' || replace(text, '"', '""') || '"' AS line
+FROM ({_FLAT_TEXTS_SQL})
+UNION ALL
+SELECT 'split', id, CAST(match_no AS INTEGER), id || ',' || match_no || ',"' || replace(m, '"', '""') || '"'
+FROM ({span_sql(_FLAT_TEXTS_SQL, "id", "text", SENTENCE_PATTERN, trim=True)})
+"""
+
 SPLIT_THEN_EXTRACT_SQL = f"""
 SELECT id, sentence_no, CAST(span_begin + sentence_begin - 1 AS INTEGER) AS span_begin,
        CAST(span_end + sentence_begin - 1 AS INTEGER) AS span_end

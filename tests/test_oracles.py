@@ -15,7 +15,7 @@ CHECKED = {
     wiki_jobs: "wiki_line_validation wiki_dump_ingest article_trigram_counts trigram_frequencies "
     "articles_mentioning_term term_mention_ranking term_article_index term_cooccurrence duplicate_wiki_pages "
     "split_corpus split_then_extract sentence_trigram_counts split_agreement split_agreement_whitespace_pattern "
-    "wiki_article_stats split_disagreement_spans",
+    "wiki_article_stats split_disagreement_spans benchmark_corpus_build",
     news_jobs: "news_jsonl_ingest news_line_classification news_redelivery_report news_trigram_counts_by_source "
     "top_trigrams distinct_trigram_count sentence_spans entity_spans news_mentions_by_source sentiment_spans "
     "document_sentiment_summary entity_counts_by_source top_entities entity_sentences overlapping_entity_spans "

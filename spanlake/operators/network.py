@@ -18,13 +18,16 @@ _STEPS = 5
 
 
 def _step(members: DataFrame, scores: DataFrame, count: int, pace: float) -> DataFrame:
-    """One step from ``scores`` (member, weight, groups, previous, score), with the ``residual`` of the scores it started from."""
-    shares = members.join(scores.selectExpr("member", "score / weight as share"), "member")
+    """One step from ``scores`` (member, weight, groups, previous, score), with the ``residual`` of the scores it started from.
+
+    All joins are shuffled: broadcasts would bring the scores to the driver several times in every step.
+    """
+    shares = members.join(scores.selectExpr("member", "score / weight as share").hint("merge"), "member")
     totals = shares.groupBy("group").agg(F.sum("share").alias("total"))
-    received = members.join(totals, "group").groupBy("member").agg(F.sum("total").alias("received"))
+    received = members.join(totals.hint("merge"), "group").groupBy("member").agg(F.sum("total").alias("received"))
     # A member receives nothing from itself, though its own share is in the total of each of its groups.
     walked = (1 - STAY) / count + STAY * (F.col("received") - F.col("groups") * F.col("score") / F.col("weight"))
-    moved = scores.join(received, "member").withColumn("walked", walked)
+    moved = scores.join(received.hint("merge"), "member").withColumn("walked", walked)
     return moved.select(
         "member",
         "weight",
@@ -45,8 +48,8 @@ def centrality(members: DataFrame) -> DataFrame:
     """
     members = members.select("group", "member").dropna().distinct()
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored_table(members.join(sizes, "group"), "memberships")
-    pairs = members.select("group", "member").join(members.select("group", F.col("member").alias("partner")), "group")
+    members = stored_table(members.join(sizes.hint("merge"), "group"), "memberships")
+    pairs = members.select("group", "member").join(members.select("group", F.col("member").alias("partner")).hint("merge"), "group")
     partners = pairs.where("member != partner").select("member", "partner").distinct().groupBy("member").agg(F.count("*").alias("partners"))
     scores = members.groupBy("member").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("groups"))
     total = members.agg(F.sum(F.col("size") - 1), F.count_distinct("member")).first()
@@ -67,4 +70,4 @@ def centrality(members: DataFrame) -> DataFrame:
         largest = F.max("residual") / (1 - STAY)
         error = scores.agg((largest * F.max(F.col("weight") / F.abs("previous"))).alias("error")).first()["error"]
         if error <= PRECISION:
-            return partners.join(scores.select("member", F.col("previous").alias("score")), "member")
+            return partners.join(scores.select("member", F.col("previous").alias("score")).hint("merge"), "member")

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanlake.functions.batches import in_slices
+
 _ENTITY = T.StructType(
     [
         T.StructField("category", T.StringType()),
@@ -64,6 +66,7 @@ def _entity_tuples(value):
 
 
 @F.arrow_udf(PAIR_TYPE)
+@in_slices
 def overlap_pairs_of(entities: pa.Array) -> pa.Array:
     """Per row: the overlapping pairs of its entity array (location, category structs)."""
     rows = []
@@ -77,6 +80,7 @@ def overlap_pairs_of(entities: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(CONTAINED_TYPE)
+@in_slices
 def contained_entities_of(trigrams: pa.Array, entities: pa.Array) -> pa.Array:
     """Per row: the entities covered by one of its (disjoint, sorted) trigram spans."""
     rows = []
@@ -104,6 +108,7 @@ def containing_numbers(spans, entities):
 
 
 @F.arrow_udf(T.ArrayType(T.IntegerType()))
+@in_slices
 def sentence_numbers_of(sentences: pa.Array, entities: pa.Array) -> pa.Array:
     """Per row: for each entity of the array, in order, the number of its containing sentence."""
     rows = []

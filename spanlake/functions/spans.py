@@ -28,6 +28,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanlake.functions.batches import in_slices
 from spanlake.functions.patterns import TRAILING_SPACE, fast_form
 
 SPAN_TYPE = T.StructType(
@@ -209,6 +210,7 @@ def span_function(pattern: str, units: str = "codepoints", trim: bool = False):
         raise ValueError(f"unknown offset units {units!r}")
 
     @F.arrow_udf(SPAN_ARRAY_TYPE)
+    @in_slices
     def spans_of(col: pa.Array) -> pa.Array:
         return _span_list_array(col.to_pylist(), lambda s: find_spans(s, pattern, units, trim))
 
@@ -239,6 +241,7 @@ def rule_span_function(rules: Sequence[tuple[int, str, str]]):
     rules = tuple((int(r), c, check_pattern(p)) for r, c, p in rules)
 
     @F.arrow_udf(RULE_SPAN_ARRAY_TYPE)
+    @in_slices
     def rule_spans_of(col: pa.Array) -> pa.Array:
         ids: list[int] = []
         cats: list[str] = []
@@ -294,6 +297,7 @@ def match_texts(text: Column | str, pattern: str) -> Column:
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
+@in_slices
 def _cut(texts: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
     rows = zip(texts.to_pylist(), begins.to_pylist(), ends.to_pylist(), strict=True)
     cut = [None if t is None or b is None else [t[i - 1 : j - 1] for i, j in zip(b, e, strict=True)] for t, b, e in rows]
@@ -323,6 +327,7 @@ def piece_function(pattern: str):
     check_pattern(pattern)
 
     @F.arrow_udf(PIECE_ARRAY_TYPE)
+    @in_slices
     def pieces_of(col: pa.Array) -> pa.Array:
         found = [
             None if text is None else [{"begin": b, "text": text[b - 1 : e - 1]} for b, e in find_spans(text, pattern, trim=True)]
@@ -348,6 +353,7 @@ def entity_struct_function(rules: Sequence[tuple[int, str, str]]):
     rules = tuple((int(r), c, check_pattern(p)) for r, c, p in rules)
 
     @F.arrow_udf(ENTITY_STRUCT_ARRAY_TYPE)
+    @in_slices
     def entities_of(col: pa.Array) -> pa.Array:
         cats: list[str] = []
         begins: list[int] = []
@@ -397,6 +403,7 @@ def split_span_function(pattern: str, sentence_pattern: str):
     check_pattern(sentence_pattern)
 
     @F.arrow_udf(SPAN_ARRAY_TYPE)
+    @in_slices
     def split_spans_of(col: pa.Array) -> pa.Array:
         return _span_list_array(col.to_pylist(), lambda s: split_spans(s, pattern, sentence_pattern))
 
@@ -438,6 +445,7 @@ def group_span_function(pattern: str):
     check_pattern(pattern)
 
     @F.arrow_udf(GROUP_SPAN_TYPE)
+    @in_slices
     def group_spans_of(col: pa.Array) -> pa.Array:
         rows = []
         for text in col.to_pylist():

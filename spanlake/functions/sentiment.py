@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanlake.functions.batches import in_slices
 from spanlake.functions.patterns import SENTENCE_PATTERN, SENTIMENT_LABELS, SENTIMENT_TOKEN_PATTERN
 from spanlake.functions.spans import SPAN_TYPE, find_spans
 
@@ -48,6 +49,7 @@ def sentiment_function(weights: Mapping[str, int]):
     weights = dict(weights)
 
     @F.arrow_udf(SENTIMENT_ARRAY_TYPE)
+    @in_slices
     def sentiments_of(col: pa.Array) -> pa.Array:
         begins: list[int] = []
         ends: list[int] = []

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spanlake.functions.batches import in_slices
 from spanlake.functions.spans import SPAN_ARRAY_TYPE, _span_list_array
 from spanlake.sources import corpus
 
@@ -78,6 +79,7 @@ _EXAMPLE_ARROW = pa.list_(pa.struct([("features", pa.list_(pa.float64())), ("lab
 
 
 @F.arrow_udf(EXAMPLE_TYPE)
+@in_slices
 def _examples(texts: pa.Array, pieces: pa.Array) -> pa.Array:
     out = []
     for text, parts in zip(texts.to_pylist(), pieces.to_pylist()):
@@ -155,6 +157,7 @@ def sentence_function(model: SentenceModel):
     """Arrow column function: the model's sentence spans of each text."""
 
     @F.arrow_udf(SPAN_ARRAY_TYPE)
+    @in_slices
     def model_sentences(col: pa.Array) -> pa.Array:
         return _span_list_array(col.to_pylist(), lambda s: segment(s, model))
 

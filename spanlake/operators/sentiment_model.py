@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.functions.batches import SLICE_BYTES, batch_slices
 from spanlake.functions.patterns import SENTENCE_PATTERN, SENTIMENT_LABELS
 from spanlake.functions.spans import find_spans
 from spanlake.operators.word_features import FeatureWeights, fit
@@ -51,7 +52,7 @@ def train(judged: DataFrame) -> SentimentModel:
     """Learn from ``judged`` sentences: sentence and value, from 0 up."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batch_slices(batches, "sentence", SLICE_BYTES):
             pairs = list(zip(batch["sentence"].to_pylist(), batch["value"].to_pylist(), strict=True))
             features = [[*sentence_features(s), f"> {k}"] for s, _ in pairs for k in range(LEVELS - 1)]
             labels = [float(v > k) for _, v in pairs for k in range(LEVELS - 1)]
@@ -75,7 +76,7 @@ def sentiment_rows(texts: DataFrame, text_column: str, key: str, model: Sentimen
     names = ["key", "span_begin", "span_end", "sentiment_label", "sentiment_value"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batch_slices(batches, "text", SLICE_BYTES):
             texts = [text or "" for text in batch["text"].to_pylist()]
             spans = [(i, *span) for i, text in enumerate(texts) for span in find_spans(text, SENTENCE_PATTERN, trim=True)]
             values = shared.value.values([texts[i][begin - 1 : end - 1] for i, begin, end in spans]).tolist()
@@ -95,7 +96,7 @@ def evaluate(labelled: DataFrame, folds: int = 5) -> dict[str, float]:
     model = train(judged.where(~held))
 
     def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in batch_slices(batches, "sentence", SLICE_BYTES):
             found = model.values(batch["sentence"].to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(np.abs(found - batch["value"].to_numpy()), pa.int64())], names=["error"])
 

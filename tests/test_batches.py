@@ -1,11 +1,12 @@
 """Arrow data is worked through in slices: no function sees much text at once, and the results stay the same."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from spanlake.functions import batches
-from spanlake.operators import network, recognizer, segmenter, sentiment_model
+from spanlake.operators import network, recognizer, segmenter, sentiment_model, word_features
 
 TEXTS = ["Ann Lee met Bob. It was good!", None, "", "One more line. " * 40, "Last"]
 
@@ -54,3 +55,21 @@ def test_scores_are_not_broadcast(spark):
     scores = members.selectExpr("member", "1D as weight", "1L as groups", "0D as previous", "1D as score").distinct()
     plan = network._step(members, scores, 50, 1.0)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_names_in_long_texts_are_learned_and_tagged_in_groups(monkeypatch):
+    monkeypatch.setattr(recognizer, "GROUP_TOKENS", 8)
+    text = "Ann a b. " * 10
+    batch = pa.RecordBatch.from_pylist([{"text": text, "entities": [{"begin": 1, "end": 4, "category": "PERSON"}]}])
+    parts = list(recognizer._examples(iter([batch])))
+    assert [p.num_rows for p in parts] == [8] * 5
+    assert [t for p in parts for t in p["label"].to_pylist()] == [float(recognizer.TAGS.index("B-PERSON"))] + [0.0] * 39
+
+    weights = np.zeros((2, len(recognizer.TAGS)))
+    weights[0, recognizer.TAGS.index("B-PERSON")] = 1
+    scores = word_features.FeatureWeights({"word ann": 0}, weights, np.zeros(len(recognizer.TAGS)))
+    model = recognizer.Recognizer(scores, np.zeros((len(recognizer.TAGS) + 1, len(recognizer.TAGS))))
+    seen, tag = [], recognizer.Recognizer.tag
+    monkeypatch.setattr(recognizer.Recognizer, "tag", lambda self, sentences: seen.append(sum(map(len, sentences))) or tag(self, sentences))
+    assert model.names([text, "", "Ann"]) == [[(9 * i + 1, 9 * i + 4, "PERSON") for i in range(10)], [], [(1, 4, "PERSON")]]
+    assert seen == [8] * 5 + [1]

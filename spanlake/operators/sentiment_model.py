@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.functions.batches import SLICE_BYTES, batch_slices
+from spanlake.functions.batches import batch_slices
 from spanlake.functions.patterns import SENTENCE_PATTERN, SENTIMENT_LABELS
 from spanlake.functions.spans import find_spans
 from spanlake.operators.word_features import FeatureWeights, fit
 
 LEVELS = len(SENTIMENT_LABELS)
+#: Text whose features are held at a time: those of all levels need far more room than the text.
+SLICE_BYTES = 1 << 14
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -48,17 +50,18 @@ def _judged(labelled: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("text").alias("text"), sentence.alias("sentence"), F.col("s.value").alias("value"))
 
 
-def train(judged: DataFrame) -> SentimentModel:
-    """Learn from ``judged`` sentences: sentence and value, from 0 up."""
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every judged sentence and level: its features, and whether it lies above the level."""
+    for batch in batch_slices(batches, "sentence", SLICE_BYTES):
+        pairs = list(zip(batch["sentence"].to_pylist(), batch["value"].to_pylist(), strict=True))
+        features = [[*sentence_features(s), f"> {k}"] for s, _ in pairs for k in range(LEVELS - 1)]
+        labels = [float(v > k) for _, v in pairs for k in range(LEVELS - 1)]
+        yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.string())), pa.array(labels, pa.float64())], names=["features", "label"])
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches, "sentence", SLICE_BYTES):
-            pairs = list(zip(batch["sentence"].to_pylist(), batch["value"].to_pylist(), strict=True))
-            features = [[*sentence_features(s), f"> {k}"] for s, _ in pairs for k in range(LEVELS - 1)]
-            labels = [float(v > k) for _, v in pairs for k in range(LEVELS - 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(features, pa.list_(pa.string())), pa.array(labels, pa.float64())], names=["features", "label"])
 
-    rows = judged.select("sentence", "value").mapInArrow(examples, "features array<string>, label double").cache()
+def train(judged: DataFrame) -> SentimentModel:
+    """Learn from ``judged`` sentences: sentence and value, from 0 up."""
+    rows = judged.select("sentence", "value").mapInArrow(_examples, "features array<string>, label double").cache()
     model = SentimentModel(fit(rows, family="binomial", penalty=2e-3))
     rows.unpersist()
     return model

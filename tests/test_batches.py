@@ -73,3 +73,9 @@ def test_names_in_long_texts_are_learned_and_tagged_in_groups(monkeypatch):
     monkeypatch.setattr(recognizer.Recognizer, "tag", lambda self, sentences: seen.append(sum(map(len, sentences))) or tag(self, sentences))
     assert model.names([text, "", "Ann"]) == [[(9 * i + 1, 9 * i + 4, "PERSON") for i in range(10)], [], [(1, 4, "PERSON")]]
     assert seen == [8] * 5 + [1]
+
+
+def test_judged_sentences_are_learned_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"sentence": ["It was a good day for all of us."] * 2000, "value": pa.array([4] * 2000, pa.int32())})
+    parts = list(sentiment_model._examples(iter([batch])))
+    assert len(parts) > 3 and sum(p.num_rows for p in parts) == 2000 * (sentiment_model.LEVELS - 1)

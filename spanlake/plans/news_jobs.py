@@ -303,17 +303,14 @@ def document_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_negative_sentences(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k lowest-valued sentences, ties by doc_id and span_begin, with their text."""
-    scored = _sentence_values(spark, data_dir, _articles(spark, data_dir))
-    texts = covered_texts("content", ann.locations(F.col("s")))
-    rows = scored.select("doc_id", F.explode(F.arrays_zip("s", texts.alias("text"))).alias("x")).select(
-        "doc_id",
-        F.col("x.s.location.begin").alias("span_begin"),
-        F.col("x.s.location.end").alias("span_end"),
-        F.col("x.s.sentiment_value").alias("sentiment_value"),
-        F.col("x.text").alias("sentence"),
-    )
+    articles = _articles(spark, data_dir)
+    rows = ann.sentiment_rows(articles, "content", ["doc_id"], _lexicon(spark, data_dir)).drop("sentiment_label")
     ranked = topk.top_k(rows, [F.col("sentiment_value").asc(), F.col("doc_id").asc(), F.col("span_begin").asc()], k)
-    return ranked.select("rank", "doc_id", "span_begin", "span_end", "sentiment_value", "sentence")
+    # Only the sentences that are kept are cut out of their articles.
+    sentence = F.substring("content", F.col("span_begin"), F.col("span_end") - F.col("span_begin"))
+    return ranked.join(articles.select("doc_id", "content"), "doc_id").select(
+        "rank", "doc_id", "span_begin", "span_end", "sentiment_value", sentence.alias("sentence")
+    )
 
 
 def sentiment_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions import batches
 from spanlake.operators import network, recognizer, segmenter, sentiment_model, word_features
+from spanlake.plans import news_jobs
 
 TEXTS = ["Ann Lee met Bob. It was good!", None, "", "One more line. " * 40, "Last"]
 
@@ -79,3 +80,8 @@ def test_judged_sentences_are_learned_in_small_slices():
     batch = pa.RecordBatch.from_pydict({"sentence": ["It was a good day for all of us."] * 2000, "value": pa.array([4] * 2000, pa.int32())})
     parts = list(sentiment_model._examples(iter([batch])))
     assert len(parts) > 3 and sum(p.num_rows for p in parts) == 2000 * (sentiment_model.LEVELS - 1)
+
+
+def test_only_the_listed_sentences_are_cut_out(spark, data_root):
+    plan = news_jobs.most_negative_sentences(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
